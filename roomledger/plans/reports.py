@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.operators import kpis, services
+from roomledger.operators import kpi_ranges, kpis, services
 from roomledger.operators.periods import (
     DateField,
     MonthWindow,
@@ -24,10 +24,12 @@ from roomledger.operators.periods import (
     previous_month,
 )
 from roomledger.operators.service_lines import service_facts
+from roomledger.sources import conform
 from roomledger.sources.readers import read_table
 
 FIRST_HALF_2025 = Period(dt.date(2025, 1, 1), dt.date(2025, 6, 30))
 AS_OF = dt.date(2025, 10, 15)
+BOOKING_COLUMNS = ("created_at", "checkin_date", "total_amount", "loyalty_level", "bonus_spent")
 
 
 def load_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,3 +225,16 @@ def service_series_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.series_with_total(series.select("month", "value"), aggregate, keys=()).select(
         "position", "month", "value", "is_total"
     )
+
+
+def kpi_for_logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI summary of every valid logged summary request, from its query string."""
+    hits = read_table(spark, data_dir, "hits")
+    return kpi_ranges.kpis_for_logged_requests(hits, load_bookings(spark, data_dir), load_services(spark, data_dir))
+
+
+def kpi_summary_with_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs for the first half of 2025 over both property systems' bookings."""
+    dump = conform.conform_guest_dump(read_table(spark, data_dir, "guest_dump"))
+    both = load_bookings(spark, data_dir).select(*BOOKING_COLUMNS).unionByName(dump.select(*BOOKING_COLUMNS))
+    return kpis.kpi_summary(both, load_services(spark, data_dir), FIRST_HALF_2025)
