@@ -79,7 +79,16 @@ def read_daily_services(spark: SparkSession, store: ServiceStore) -> DataFrame:
     )
 
 
-def _write_days(df: DataFrame, path: str, dynamic: bool = True) -> None:
+def _write_days(df: DataFrame, path: str, dynamic: bool = True, spread: str | None = None) -> None:
+    """Write day partitions, each day's rows gathered into few tasks (few files per day).
+
+    With ``spread`` the rows are range-partitioned by (day, ``spread``), so a day holding
+    much of the data is still split across several tasks.
+    """
+    if spread is None:
+        df = df.repartition("consumption_date")
+    else:
+        df = df.repartitionByRange("consumption_date", spread)
     writer = df.write.mode("overwrite").partitionBy("consumption_date")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -89,10 +98,10 @@ def _write_days(df: DataFrame, path: str, dynamic: bool = True) -> None:
 def build_store(spark: SparkSession, lines: DataFrame, store: ServiceStore) -> None:
     """Create both tables from a set of service lines (any number of versions per line)."""
     work_dir(spark)
-    current = _with_day(current_service_lines(lines, with_versions=False)).checkpoint()
-    daily = daily_service_rollup(current).checkpoint()
-    _write_days(daily, store.daily_path, dynamic=False)
-    _write_days(current, store.current_path, dynamic=False)
+    current = _with_day(current_service_lines(lines, with_versions=False))
+    _write_days(current, store.current_path, dynamic=False, spread="line_id")
+    daily = daily_service_rollup(read_current_lines(spark, store))
+    _write_days(daily.select(*DAILY_SERVICES.fieldNames()), store.daily_path, dynamic=False)
 
 
 def _day_filter(days: list, column: str = "consumption_date"):
@@ -140,12 +149,13 @@ def refresh_store(spark: SparkSession, batch: DataFrame, store: ServiceStore) ->
     line_markers = empty_days.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in SERVICE_LINES.fields], "consumption_date"
     )
+    # Only ``merged`` reads a table that is overwritten below; it is already checkpointed.
     new_daily = daily.select("service_type", "total_amount", "line_count", "consumption_date").unionByName(
         daily_markers
-    ).checkpoint()
-    new_current = merged.unionByName(line_markers).checkpoint()
+    )
+    new_current = merged.unionByName(line_markers)
     _write_days(new_daily, store.daily_path)
-    _write_days(new_current, store.current_path)
+    _write_days(new_current, store.current_path, spread="line_id")
     return days
 
 
@@ -162,7 +172,7 @@ def upsert_current_lines(spark: SparkSession, rows: DataFrame, path: str) -> lis
     try:
         stored = spark.read.schema(schema).parquet(path).where(F.col("line_id").isNotNull())
     except Exception:
-        _write_days(incoming.checkpoint(), path, dynamic=False)
+        _write_days(incoming, path, dynamic=False, spread="line_id")
         return ["*"]
     cols = incoming.columns
     changed = incoming.join(stored, [incoming[c].eqNullSafe(stored[c]) for c in cols], "left_anti")
@@ -184,5 +194,5 @@ def upsert_current_lines(spark: SparkSession, rows: DataFrame, path: str) -> lis
     markers = empty_days.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields], "consumption_date"
     )
-    _write_days(merged.unionByName(markers).checkpoint(), path)
+    _write_days(merged.unionByName(markers).checkpoint(), path, spread="line_id")
     return days
