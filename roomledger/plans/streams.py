@@ -8,10 +8,14 @@ returns the resulting table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roomledger.operators import limits as lim
+from roomledger.plans.requests import hits_with_clients
 from roomledger.sources.readers import new_output_dir, read_table
 from roomledger.sources.service_store import ServiceStore, read_daily_services
 from roomledger.streaming import service_rollup
+from roomledger.streaming import throttle_stream as throttle_stream_job
 from roomledger.streaming.staging import write_ordered_chunks
 
 FEED_CHUNKS = 6
@@ -29,3 +33,41 @@ def service_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_daily_services(spark, store)
+
+
+LATENESS_SECONDS = 600
+
+
+def staged_hits(spark: SparkSession, data_dir: str, feed: str, lateness_seconds: int, max_window: int) -> None:
+    """Stage the request log as a feed ordered by arrival, ended by a heartbeat row.
+
+    The heartbeat (no client, no event) is received late enough after the last request
+    to move the watermark past every request, so the replay decides all of them.
+    """
+    hits = hits_with_clients(spark, data_dir).select("event_id", "client", "route", "ts", "received_at")
+    write_ordered_chunks(hits, "received_at", feed, FEED_CHUNKS)
+    end = F.max("received_at") + F.make_interval(secs=F.lit(lateness_seconds + max_window + 5))
+    heartbeat = hits.agg(end.alias("received_at")).select(
+        F.lit(None).cast("long").alias("event_id"),
+        F.lit(None).cast("string").alias("client"),
+        F.lit(None).cast("string").alias("route"),
+        F.col("received_at").alias("ts"),
+        "received_at",
+    )
+    heartbeat.write.mode("append").parquet(feed)
+
+
+def throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The built-in limits over the request log read as a stream; late requests aside."""
+    root = new_output_dir(spark, "throttle_stream")
+    feed = f"{root}/feed"
+    max_window = max(x.window_seconds for x in lim.BUILT_IN_LIMITS)
+    staged_hits(spark, data_dir, feed, LATENESS_SECONDS, max_window)
+    schema = spark.read.parquet(feed).schema
+    requests = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed)
+    decisions, late = throttle_stream_job.start_throttle_stream(
+        requests, lim.BUILT_IN_LIMITS, LATENESS_SECONDS, f"{root}/decisions", f"{root}/late", f"{root}/checkpoint"
+    )
+    decisions.awaitTermination()
+    late.awaitTermination()
+    return spark.read.parquet(f"{root}/decisions").select("event_id", "client", "admitted", "retry_after_s")
