@@ -75,7 +75,8 @@ MONTHLY_COLUMNS = (
     "services_amount",
 )
 
-_NO_DECIMAL = F.lit(None).cast("decimal(28,2)")
+def _no_decimal() -> Column:
+    return F.lit(None).cast("decimal(28,2)")
 
 
 def _booking_rows(bookings: DataFrame, tiers: tuple[str, ...]) -> list[Column]:
@@ -85,17 +86,17 @@ def _booking_rows(bookings: DataFrame, tiers: tuple[str, ...]) -> list[Column]:
         is_repeat_guest(F.col("loyalty_level"), tiers).cast("long").alias("_repeat"),
         stay_days(F.col("created_at"), F.col("checkin_date")).cast("long").alias("_stay"),
         F.col("bonus_spent").cast("decimal(28,2)").alias("_bonus"),
-        _NO_DECIMAL.alias("_service"),
+        _no_decimal().alias("_service"),
     ]
 
 
 def _service_rows() -> list[Column]:
     return [
         F.lit(0).cast("long").alias("_booking"),
-        _NO_DECIMAL.alias("_amount"),
+        _no_decimal().alias("_amount"),
         F.lit(None).cast("long").alias("_repeat"),
         F.lit(None).cast("long").alias("_stay"),
-        _NO_DECIMAL.alias("_bonus"),
+        _no_decimal().alias("_bonus"),
         F.col("total_amount").cast("decimal(28,2)").alias("_service"),
     ]
 
@@ -193,11 +194,11 @@ def monthly_kpis_over(
     gaps = spine.select(
         F.col("month"),
         F.lit(0).cast("long").alias("_booking"),
-        _NO_DECIMAL.alias("_amount"),
+        _no_decimal().alias("_amount"),
         F.lit(None).cast("long").alias("_repeat"),
         F.lit(None).cast("long").alias("_stay"),
-        _NO_DECIMAL.alias("_bonus"),
-        _NO_DECIMAL.alias("_service"),
+        _no_decimal().alias("_bonus"),
+        _no_decimal().alias("_service"),
     )
     # The spine must cover every month of ``period``; its rows only fill the gaps.
     monthly = b.unionByName(s).unionByName(gaps).groupBy("month").agg(*_base_measures())

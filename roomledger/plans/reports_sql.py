@@ -304,3 +304,6 @@ SERVICE_SERIES_WITH_TOTAL = f"""WITH s AS ({SERVICE_SERIES})
 SELECT CAST(row_number() OVER (ORDER BY month DESC) AS BIGINT) AS position, month, value, FALSE AS is_total FROM s
 UNION ALL
 SELECT CAST(COUNT(*) + 1 AS BIGINT), CAST(NULL AS DATE), CAST(SUM(value) AS DOUBLE), TRUE FROM s"""
+
+# The monthly documents read back: the points of every metric as long rows.
+REPORT_JSON_FLATTEN = f"SELECT metric, month, value FROM ({METRIC_SERIES})"
