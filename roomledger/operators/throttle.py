@@ -8,10 +8,17 @@ whole seconds, and no later rule is checked; otherwise the hit is recorded and t
 rule is checked. Earlier rules keep their record when a later one rejects.
 
 Only recorded hits count, so the decision is a recurrence over each client's hits and
-cannot be written as a windowed count. The log is hash-partitioned by client and sorted
-within partitions; ``mapInPandas`` then folds each client's hits in order while Arrow
-batches stream through, so a task holds one client's live hits (at most ``N`` per rule)
-and never a whole client group in memory.
+cannot be written as a windowed count. Two things keep it distributed:
+
+- Idle gaps split a client's hits into independent segments. When a client's previous
+  hit is at least the largest window ``Wmax`` old, every recorded hit has expired, so the
+  fold restarts from empty state. Such a gap can only fall at the start of a slot of
+  width ``Wmax`` (two hits in one slot are closer than ``Wmax``), so segments are found
+  on a per-(client, slot) table -- one row per active slot, bounded by time rather than
+  by traffic -- and a busy client that pauses is spread over many tasks.
+- The log is hash-partitioned by (client, segment) and sorted within partitions;
+  ``mapInPandas`` folds each segment in order while Arrow batches stream through, so a
+  task holds the live hits of one segment (at most ``N`` per rule), never a whole group.
 """
 
 from __future__ import annotations
@@ -21,7 +28,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,23 +98,33 @@ def _fold_partition(plan: RulePlan):
         for pdf in batches:
             n = len(pdf)
             clients = pdf["client"].to_numpy(dtype=object)
-            stamps = pdf["_ts"].to_numpy(dtype=np.int64)
+            segments = pdf["_segment"].to_numpy(dtype=np.int64)
+            stamps = pdf["_ts"].to_numpy(dtype=np.int64).tolist()
             routes = pdf["route"].to_numpy(dtype=object)
-            admitted = np.empty(n, dtype=bool)
-            rejected_by = np.empty(n, dtype=object)
-            retry = np.empty(n, dtype=object)
+            rejected = np.zeros(n, dtype=bool)
+            rule_ids = np.zeros(n, dtype=np.int64)
+            no_rule = np.zeros(n, dtype=bool)
+            retry = np.zeros(n, dtype=np.int64)
             for i in range(n):
-                if clients[i] != current:
-                    current = clients[i]
+                key = (clients[i], segments[i])
+                if key != current:
+                    current = key
                     state = {}
-                admitted[i], rejected_by[i], retry[i] = decide(state, plan, int(stamps[i]), routes[i])
+                ok, rule_id, wait = decide(state, plan, stamps[i], routes[i])
+                if not ok:
+                    rejected[i] = True
+                    retry[i] = wait
+                    if rule_id is None:
+                        no_rule[i] = True
+                    else:
+                        rule_ids[i] = rule_id
             yield pd.DataFrame(
                 {
                     "event_id": pdf["event_id"],
                     "client": pdf["client"],
-                    "admitted": admitted,
-                    "rejected_by": pd.array(rejected_by, dtype="Int64"),
-                    "retry_after_s": pd.array(retry, dtype="Int64"),
+                    "admitted": ~rejected,
+                    "rejected_by": pd.arrays.IntegerArray(rule_ids, ~rejected | no_rule),
+                    "retry_after_s": pd.arrays.IntegerArray(retry, ~rejected),
                     "_ts": pdf["_ts"],
                 }
             )
@@ -115,6 +132,24 @@ def _fold_partition(plan: RulePlan):
     return fold
 
 
+def _segments(prepared: DataFrame, max_window_us: int) -> DataFrame:
+    """Add ``_segment``: the first slot of the client's run of hits without an idle gap."""
+    slot = F.floor(F.col("_ts") / F.lit(max_window_us)).cast("long")
+    hits = prepared.withColumn("_slot", slot)
+    slots = hits.groupBy("_ck", "_slot").agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last"))
+    before = slots.select("_ck", (F.col("_slot") + 1).alias("_slot"), F.col("_last").alias("_prev_last"))
+    starts = slots.join(before, ["_ck", "_slot"], "left").select(
+        "_ck",
+        "_slot",
+        (F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") >= F.lit(max_window_us))).alias(
+            "_starts"
+        ),
+    )
+    so_far = Window.partitionBy("_ck").orderBy("_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    segments = starts.select("_ck", "_slot", F.max(F.when(F.col("_starts"), F.col("_slot"))).over(so_far).alias("_segment"))
+    return hits.join(segments, ["_ck", "_slot"]).drop("_slot")
+
+
 def throttle(hits: DataFrame, limits: Iterable[Limit], with_time: bool = False) -> DataFrame:
     """Replay ``hits`` (``event_id``, ``client``, ``route``, ``ts``) through ``limits``.
 
@@ -129,8 +164,17 @@ def throttle(hits: DataFrame, limits: Iterable[Limit], with_time: bool = False)
         F.col("route").cast("string").alias("route"),
         F.unix_micros(F.col("ts").cast("timestamp")).alias("_ts"),
     )
-    ordered = prepared.repartition("client").sortWithinPartitions("client", "_ts", "event_id")
-    decided = ordered.mapInPandas(_fold_partition(plan), DECISION_SCHEMA)
+    # Grouping key that keeps a NULL client apart from every text.
+    prepared = prepared.withColumn("_ck", F.struct(F.col("client").isNull().alias("n"), F.coalesce("client", F.lit(""))))
+    max_window_us = plan.max_window_seconds * MICROS
+    if max_window_us > 0:
+        prepared = _segments(prepared, max_window_us)
+    else:
+        prepared = prepared.withColumn("_segment", F.lit(0).cast("long"))
+    ordered = prepared.repartition("_ck", "_segment").sortWithinPartitions("_ck", "_segment", "_ts", "event_id")
+    decided = ordered.select("event_id", "client", "route", "_ts", "_segment").mapInPandas(
+        _fold_partition(plan), DECISION_SCHEMA
+    )
     cols = ["event_id", "client", "admitted", "rejected_by", "retry_after_s"]
     if with_time:
         return decided.select(*cols, F.timestamp_micros("_ts").alias("ts"))

@@ -104,3 +104,26 @@ def test_rejections_by_client_add_up(spark, sf001):
     totals = daily.groupBy().sum("hits", "rejected").first()
     assert totals[0] == decisions.count()
     assert totals[1] == decisions.where("NOT admitted").count()
+
+
+def test_idle_gaps_split_a_busy_client(spark):
+    from roomledger.operators.throttle import _segments
+    from pyspark.sql import functions as F
+
+    # A made-up busy client: bursts of 30 hits a second apart, separated by idle gaps.
+    rows, eid = [], 0
+    for burst in range(6):
+        start = BASE + dt.timedelta(minutes=10 * burst, seconds=burst * 7)
+        for k in range(30):
+            rows.append((eid, "busy", "/api/auth/login", start + dt.timedelta(seconds=k)))
+            eid += 1
+    rows.append((eid, "busy", "/api/metrics", BASE + dt.timedelta(minutes=10, seconds=-20)))
+    hits = _hits(spark, rows)
+    prepared = hits.select(
+        "event_id", "client", "route", F.unix_micros("ts").alias("_ts"),
+        F.struct(F.lit(False).alias("n"), F.col("client")).alias("_ck"),
+    )
+    segments = _segments(prepared, 60 * 1_000_000).select("_segment").distinct().count()
+    assert segments == 6
+    expected = brute_force([tuple(r) for r in hits.collect()], BUILT_IN_LIMITS)
+    assert _decisions(throttle(hits, BUILT_IN_LIMITS)) == expected
