@@ -307,3 +307,167 @@ SELECT CAST(COUNT(*) + 1 AS BIGINT), CAST(NULL AS DATE), CAST(SUM(value) AS DOUB
 
 # The monthly documents read back: the points of every metric as long rows.
 REPORT_JSON_FLATTEN = f"SELECT metric, month, value FROM ({METRIC_SERIES})"
+
+
+def _decoded(x: str) -> str:
+    """Percent-decoding with '+' as a space; text with a malformed escape is kept as written."""
+    return f"(CASE WHEN regexp_matches({x}, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') THEN {x} ELSE url_decode(replace({x}, '+', ' ')) END)"
+
+
+_VALID_DATE = "(CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({v} AS DATE) END)"
+
+# KPIs answered to each valid logged summary request, by joining every distinct range to
+# the rows it covers.
+KPI_FOR_LOGGED_REQUESTS = f"""WITH {CURRENT_LINES},
+req AS (SELECT event_id, string_split(COALESCE(query, ''), '&') AS parts FROM hits WHERE route = '/api/metrics'),
+pieces AS (
+  SELECT event_id, unnest(parts) AS piece, generate_subscripts(parts, 1) AS ord FROM req
+),
+kv AS (
+  SELECT event_id, ord,
+    {_decoded("CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, 1, strpos(piece, '=') - 1) ELSE piece END")} AS k,
+    {_decoded("CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, strpos(piece, '=') + 1) ELSE '' END")} AS v
+  FROM pieces WHERE piece <> ''
+),
+last AS (SELECT event_id, k, arg_max(v, ord) AS v FROM kv GROUP BY event_id, k),
+p AS (
+  SELECT r.event_id,
+    max(v) FILTER (WHERE k = 'date_from') AS raw_from,
+    max(v) FILTER (WHERE k = 'date_to') AS raw_to,
+    max(v) FILTER (WHERE k = 'date_field') AS raw_field,
+    bool_or(k = 'date_from') AS has_from, bool_or(k = 'date_to') AS has_to, bool_or(k = 'date_field') AS has_field
+  FROM req r LEFT JOIN last l ON l.event_id = r.event_id GROUP BY r.event_id
+),
+t AS (
+  SELECT event_id, {_VALID_DATE.format(v="raw_from")} AS d_from, {_VALID_DATE.format(v="raw_to")} AS d_to,
+    COALESCE(raw_field, 'created') AS date_field, has_from, has_to, has_field, raw_field
+  FROM p
+),
+ok AS (
+  SELECT event_id,
+    CASE WHEN d_from > d_to THEN d_to ELSE d_from END AS date_from,
+    CASE WHEN d_from > d_to THEN d_from ELSE d_to END AS date_to,
+    date_field
+  FROM t
+  WHERE (NOT COALESCE(has_from, FALSE) OR d_from IS NOT NULL)
+    AND (NOT COALESCE(has_to, FALSE) OR d_to IS NOT NULL)
+    AND (NOT COALESCE(has_field, FALSE) OR raw_field IN ('created', 'checkin'))
+),
+ranges AS (SELECT DISTINCT date_from, date_to, date_field FROM ok),
+g AS (
+  SELECT *, date_diff('day', checkin_date, CAST(created_at AS DATE)) AS stay,
+         CAST(created_at AS DATE) AS created_day FROM guests
+),
+b AS (
+  SELECT r.date_from, r.date_to, r.date_field,
+    COUNT(*) AS n_all,
+    COALESCE(SUM(g.total_amount), 0) AS revenue, COUNT(g.total_amount) AS amount_n,
+    COALESCE(MIN(g.total_amount), 0) AS mn, COALESCE(MAX(g.total_amount), 0) AS mx,
+    COUNT(*) FILTER (WHERE g.loyalty_level IN {_REPEAT}) AS lvl2p,
+    SUM(g.stay) AS stay_sum, COUNT(g.stay) AS stay_n, COALESCE(SUM(g.bonus_spent), 0) AS bonus
+  FROM ranges r JOIN g ON
+    (r.date_from IS NULL OR (CASE WHEN r.date_field = 'created' THEN g.created_day ELSE g.checkin_date END) >= r.date_from)
+    AND (r.date_to IS NULL OR (CASE WHEN r.date_field = 'created' THEN g.created_day ELSE g.checkin_date END) <= r.date_to)
+  GROUP BY ALL
+),
+s AS (
+  SELECT r.date_from, r.date_to, r.date_field, COALESCE(SUM(c.total_amount), 0) AS services
+  FROM ranges r JOIN cur c ON
+    (r.date_from IS NULL OR CAST(c.consumed_at AS DATE) >= r.date_from)
+    AND (r.date_to IS NULL OR CAST(c.consumed_at AS DATE) <= r.date_to)
+  GROUP BY ALL
+),
+k AS (
+  SELECT r.*, COALESCE(b.n_all, 0) AS n, COALESCE(b.revenue, 0) AS revenue, b.amount_n, b.mn, b.mx,
+         COALESCE(b.lvl2p, 0) AS lvl2p, b.stay_sum, b.stay_n, COALESCE(b.bonus, 0) AS bonus,
+         COALESCE(s.services, 0) AS services
+  FROM ranges r
+  LEFT JOIN b ON b.date_from IS NOT DISTINCT FROM r.date_from AND b.date_to IS NOT DISTINCT FROM r.date_to
+             AND b.date_field = r.date_field
+  LEFT JOIN s ON s.date_from IS NOT DISTINCT FROM r.date_from AND s.date_to IS NOT DISTINCT FROM r.date_to
+             AND s.date_field = r.date_field
+)
+SELECT ok.event_id, ok.date_from, ok.date_to, ok.date_field,
+  CAST(k.revenue AS DOUBLE) AS revenue, CAST(k.n AS BIGINT) AS bookings_count,
+  {_share('k.revenue', 'k.amount_n')} AS avg_check,
+  {_share('k.lvl2p', 'k.n')} AS level2plus_share,
+  CAST(COALESCE(k.mn, 0) AS DOUBLE) AS min_booking,
+  CAST(COALESCE(k.mx, 0) AS DOUBLE) AS max_booking,
+  {_share('k.stay_sum', 'k.stay_n')} AS avg_stay_days,
+  {_share('k.bonus', 'k.revenue')} AS bonus_payment_share,
+  {_share('k.services', 'k.revenue')} AS services_share
+FROM ok JOIN k ON k.date_from IS NOT DISTINCT FROM ok.date_from AND k.date_to IS NOT DISTINCT FROM ok.date_to
+              AND k.date_field = ok.date_field"""
+
+
+def _last_params(route_filter: str) -> str:
+    """CTEs ``req`` and ``last``: the decoded last value of each key of each request."""
+    return f"""req AS (SELECT event_id, route, string_split(COALESCE(query, ''), '&') AS parts FROM hits WHERE {route_filter}),
+pieces AS (SELECT event_id, unnest(parts) AS piece, generate_subscripts(parts, 1) AS ord FROM req),
+kv AS (
+  SELECT event_id, ord,
+    {_decoded("CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, 1, strpos(piece, '=') - 1) ELSE piece END")} AS k,
+    {_decoded("CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, strpos(piece, '=') + 1) ELSE '' END")} AS v
+  FROM pieces WHERE piece <> ''
+),
+last AS (SELECT event_id, k, arg_max(v, ord) AS v FROM kv GROUP BY event_id, k)"""
+
+
+_AUDIT_PARAMS = {
+    "/api/metrics": [("date_from", False, "date"), ("date_to", False, "date"), ("date_field", False, "field")],
+    "/api/metrics/monthly": [("metric", True, "metric"), ("range", False, "range"), ("date_field", False, "field")],
+    "/api/services": [("date_from", False, "date"), ("date_to", False, "date"), ("page", False, "page"),
+                      ("page_size", False, "page_size")],
+    "/api/services/monthly": [("service_type", True, "text"), ("range", False, "range")],
+}
+
+# Unicode white space at either end of a text.
+_EDGE_WS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{0b}]"
+
+
+def _audit_ok(kind: str, v: str) -> str:
+    metrics = "('revenue', 'avg_check', 'bookings_count', 'level2plus_share', 'min_booking', 'max_booking', " \
+              "'avg_stay_days', 'bonus_payment_share', 'services_share')"
+    return {
+        "date": f"{_VALID_DATE.format(v=v)} IS NOT NULL",
+        "field": f"{v} IN ('created', 'checkin')",
+        "metric": f"{v} IN {metrics}",
+        "range": f"{v} IN ('this_year', 'last_12_months')",
+        "page": f"regexp_full_match({v}, '0*[1-9][0-9]*')",
+        "page_size": f"regexp_full_match({v}, '0*([1-9][0-9]?|1[0-9][0-9]|200)')",
+        "text": f"regexp_replace({v}, '^{_EDGE_WS}+|{_EDGE_WS}+$', '', 'g') <> ''",
+    }[kind]
+
+
+def _audit_sql() -> str:
+    routes = ", ".join(f"'{r}'" for r in _AUDIT_PARAMS)
+    names = sorted({n for ps in _AUDIT_PARAMS.values() for n, _, _ in ps})
+    pivot = ",\n    ".join(
+        f"max(v) FILTER (WHERE k = '{n}') AS v_{n}, COALESCE(bool_or(k = '{n}'), FALSE) AS has_{n}" for n in names
+    )
+    cases = []
+    for route, params in _AUDIT_PARAMS.items():
+        items = []
+        for name, required, kind in sorted(params):
+            missing = "TRUE" if required else "FALSE"
+            items.append(
+                f"CASE WHEN NOT has_{name} THEN CASE WHEN {missing} THEN '{name}' END "
+                f"WHEN NOT COALESCE({_audit_ok(kind, 'v_' + name)}, FALSE) THEN '{name}' END"
+            )
+        cases.append(f"WHEN route = '{route}' THEN list_filter([{', '.join(items)}], lambda x: x IS NOT NULL)")
+    bad = "list_sort(CASE " + " ".join(cases) + " END)"
+    return f"""WITH {_last_params(f"route IN ({routes})")},
+p AS (
+  SELECT r.event_id, r.route,
+    {pivot}
+  FROM req r LEFT JOIN last l ON l.event_id = r.event_id GROUP BY r.event_id, r.route
+),
+a AS (SELECT event_id, route, CAST({bad} AS VARCHAR[]) AS bad_params,
+         {_VALID_DATE.format(v="v_date_from")} AS d_from, {_VALID_DATE.format(v="v_date_to")} AS d_to FROM p)
+SELECT event_id, route, bad_params, len(bad_params) = 0 AS valid,
+       COALESCE(route IN ('/api/metrics', '/api/services') AND d_from > d_to, FALSE) AS reversed
+FROM a"""
+
+
+# Parameter problems of every logged report request, validated per route.
+REPORT_REQUEST_AUDIT = _audit_sql()

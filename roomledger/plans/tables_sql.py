@@ -84,3 +84,18 @@ SELECT rule_id, scope, rule_order, COALESCE(slash > 0 AND n IS NOT NULL AND secs
        CASE WHEN slash > 0 AND n IS NOT NULL AND secs IS NOT NULL THEN n END AS max_hits,
        CASE WHEN slash > 0 AND n IS NOT NULL AND secs IS NOT NULL THEN CAST(secs AS BIGINT) END AS window_seconds
 FROM q"""
+
+
+def _kpi_over_both_systems() -> str:
+    from roomledger.plans import reports_sql
+
+    both = (
+        "(SELECT created_at, checkin_date, total_amount, loyalty_level, bonus_spent FROM guests "
+        "UNION ALL SELECT created_at, checkin_date, total_amount, loyalty_level, bonus_spent "
+        f"FROM ({CONFORM_GUEST_DUMP}))"
+    )
+    return reports_sql.KPI_SUMMARY.replace("FROM guests WHERE", f"FROM {both} WHERE", 1)
+
+
+# The KPI summary of the first half of 2025 over guests and the conformed text export.
+KPI_SUMMARY_WITH_DUMP = _kpi_over_both_systems()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from roomledger.plans import exports, reports, reports_sql, requests, streams, tables, tables_sql
+from roomledger.plans import exports, reports, reports_sql, requests, requests_sql, streams, tables, tables_sql
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -40,6 +40,7 @@ CASES = [
     (tables.conform_rejects, tables_sql.CONFORM_REJECTS),
     (tables.service_lines_current, tables_sql.SERVICE_LINES_CURRENT),
     (requests.client_keys, tables_sql.CLIENT_KEYS),
+    (reports.kpi_summary_with_dump, tables_sql.KPI_SUMMARY_WITH_DUMP),
     (requests.parse_limit_rules, tables_sql.PARSE_LIMIT_RULES),
 ]
 
@@ -48,6 +49,7 @@ STORE_CASES = [
     (tables.daily_service_rollup, tables_sql.DAILY_SERVICE_ROLLUP),
     (tables.daily_service_rollup_refresh, tables_sql.DAILY_SERVICE_ROLLUP),
     (streams.service_rollup_stream, tables_sql.DAILY_SERVICE_ROLLUP),
+    (streams.throttle_stream, requests_sql.THROTTLE_STREAM),
 ]
 
 
