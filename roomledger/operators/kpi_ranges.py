@@ -107,9 +107,10 @@ def _day_tables(bookings: DataFrame, services: DataFrame, tiers: tuple[str, ...]
     if lo_day is None:
         spine = dated.sparkSession.createDataFrame([], "field string, day date")
     else:
-        spine = dated.sparkSession.range(1).select(
-            F.explode(F.array(*[F.lit(f) for f in FIELDS])).alias("field"),
-            F.explode(F.sequence(F.date_sub(F.lit(lo_day), 1), F.lit(hi_day))).alias("day"),
+        spine = (
+            dated.sparkSession.range(1)
+            .select(F.explode(F.array(*[F.lit(f) for f in FIELDS])).alias("field"))
+            .select("field", F.explode(F.sequence(F.date_sub(F.lit(lo_day), 1), F.lit(hi_day))).alias("day"))
         )
     dense = spine.join(dated, ["field", "day"], "left").join(dated_svc, "day", "left")
     running = Window.partitionBy("field").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
