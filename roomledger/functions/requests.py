@@ -1,14 +1,19 @@
 """Column expressions over the dashboard's request log: client keys and query strings.
 
-Query strings are parsed the way a web framework reads them: split on ``&``, each
-piece split at its first ``=`` (no ``=`` means an empty value, empty pieces are
-skipped), keys and values percent-decoded with ``+`` read as a space. A value whose
-escapes are malformed is kept as written. For a repeated key the last value counts.
+Query strings are read as ``&``-separated pieces, each split at its first ``=`` (no
+``=`` means an empty value; empty pieces are skipped). Keys are compared as written;
+values are percent-decoded with ``+`` read as a space, and a value whose escapes are
+malformed is kept as written. For a repeated key the last value counts.
+
+A parameter is found with one regular expression over the raw query string, which stays
+in generated code, instead of building an array of pairs per request.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.columns import strip_text
@@ -32,25 +37,26 @@ def client_key(forwarded_for: Column, peer_host: Column) -> Column:
 
 
 def _decode(c: Column) -> Column:
-    return F.coalesce(F.try_url_decode(c), c)
+    """Percent-decode (``+`` as a space); only text holding ``%`` or ``+`` needs it."""
+    encoded = F.instr(c, "%") + F.instr(c, "+") > 0
+    return F.when(encoded, F.coalesce(F.try_url_decode(c), c)).otherwise(c)
 
 
-def query_pairs(query: Column) -> Column:
-    """``array<struct<k: string, v: string>>`` of decoded pairs, in order of appearance."""
-    pieces = F.filter(F.split(F.coalesce(query, F.lit("")), "&"), lambda p: p != F.lit(""))
+def param(query: Column, name: str) -> Column:
+    """Decoded last value given for ``name`` in a raw query string; NULL when absent."""
+    pattern = f"(?:^|&){re.escape(name)}(?:=([^&]*))?(?=&|$)"
+    found = F.regexp_extract_all(F.coalesce(query, F.lit("")), F.lit(pattern), 1)
+    return _decode(F.try_element_at(found, F.lit(-1)))
 
-    def pair(p: Column) -> Column:
-        eq = F.instr(p, "=")
-        key = F.when(eq > 0, F.substring_index(p, "=", 1)).otherwise(p)
-        value = F.when(eq > 0, p.substr(eq + 1, F.length(p))).otherwise(F.lit(""))
-        return F.struct(_decode(key).alias("k"), _decode(value).alias("v"))
 
-    return F.transform(pieces, pair)
+def params(df: DataFrame, query: str, names: tuple[str, ...], keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns plus one column per parameter name (its decoded last value).
 
-
-def param(pairs: Column, name: str) -> Column:
-    """Last value given for ``name``, or NULL when the key is absent."""
-    return F.try_element_at(F.filter(pairs, lambda e: e["k"] == F.lit(name)), F.lit(-1))["v"]
+    The values come out of a generator (``inline`` of a one-row array), so a later filter
+    on them stays above it: each query string is scanned once per name, not once per use.
+    """
+    row = F.struct(*[F.col(c) for c in keep], *[param(F.col(query), n).alias(n) for n in names])
+    return df.select(F.inline(F.array(row)))
 
 
 def iso_date(value: Column) -> Column:

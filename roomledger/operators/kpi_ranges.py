@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.columns import REPEAT_TIERS, is_repeat_guest, share, stay_days
-from roomledger.functions.requests import iso_date, param, query_pairs
+from roomledger.functions.requests import iso_date, params
 from roomledger.operators.kpis import SUMMARY_COLUMNS
 
 
@@ -34,23 +34,24 @@ def logged_summary_requests(hits: DataFrame, route: str = "/api/metrics") -> Dat
     absent) and ``date_field`` (``created`` by default). Requests with a malformed date,
     an unknown date field or an empty value for either are left out.
     """
-    pairs = query_pairs(F.col("query"))
-    raw_from, raw_to, raw_field = (param(pairs, k) for k in ("date_from", "date_to", "date_field"))
-    d_from, d_to = iso_date(raw_from), iso_date(raw_to)
+    raw = params(
+        hits.where(F.col("route") == F.lit(route)), "query", ("date_from", "date_to", "date_field"), ("event_id",)
+    ).select("event_id", *[F.col(k).alias(f"_raw_{k}") for k in ("date_from", "date_to", "date_field")])
+    typed = raw.select(
+        "*", iso_date(F.col("_raw_date_from")).alias("_from"), iso_date(F.col("_raw_date_to")).alias("_to")
+    )
     ok = (
-        (raw_from.isNull() | d_from.isNotNull())
-        & (raw_to.isNull() | d_to.isNotNull())
-        & (raw_field.isNull() | raw_field.isin("created", "checkin"))
+        (F.col("_raw_date_from").isNull() | F.col("_from").isNotNull())
+        & (F.col("_raw_date_to").isNull() | F.col("_to").isNotNull())
+        & (F.col("_raw_date_field").isNull() | F.col("_raw_date_field").isin("created", "checkin"))
     )
-    swap = F.coalesce(d_from > d_to, F.lit(False))
-    parsed = hits.where(F.col("route") == F.lit(route)).select(
+    swap = F.coalesce(F.col("_from") > F.col("_to"), F.lit(False))
+    return typed.where(ok).select(
         "event_id",
-        ok.alias("_ok"),
-        F.when(swap, d_to).otherwise(d_from).alias("date_from"),
-        F.when(swap, d_from).otherwise(d_to).alias("date_to"),
-        F.coalesce(raw_field, F.lit("created")).alias("date_field"),
+        F.when(swap, F.col("_to")).otherwise(F.col("_from")).alias("date_from"),
+        F.when(swap, F.col("_from")).otherwise(F.col("_to")).alias("date_to"),
+        F.coalesce(F.col("_raw_date_field"), F.lit("created")).alias("date_field"),
     )
-    return parsed.where("_ok").drop("_ok")
 
 
 def _daily_bookings(bookings: DataFrame, tiers: tuple[str, ...]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.columns import strip_text
-from roomledger.functions.requests import iso_date, param, query_pairs
+from roomledger.functions.requests import iso_date, params
 from roomledger.operators.kpis import METRICS
 
 DATE_FIELDS = ("created", "checkin")
@@ -63,10 +63,10 @@ def value_ok(kind: str, v: Column) -> Column:
     raise ValueError(kind)
 
 
-def _bad_names(route: str, pairs: Column) -> Column:
+def _bad_names(route: str) -> Column:
     names = []
     for name, (required, kind) in sorted(ROUTE_PARAMS[route].items()):
-        v = param(pairs, name)
+        v = F.col(name)
         bad = v.isNull() if required else F.lit(False)
         bad = F.when(v.isNull(), bad).otherwise(~F.coalesce(value_ok(kind, v), F.lit(False)))
         names.append(F.when(bad, F.lit(name)))
@@ -76,21 +76,18 @@ def _bad_names(route: str, pairs: Column) -> Column:
 def audit_requests(hits: DataFrame) -> DataFrame:
     """One row per report request: ``event_id``, ``route``, ``bad_params`` (sorted),
     ``valid`` and ``reversed`` (both dates valid and ``date_from`` after ``date_to``)."""
-    reports = hits.where(F.col("route").isin(*ROUTE_PARAMS)).select(
-        "event_id", "route", query_pairs(F.col("query")).alias("_pairs")
-    )
-    pairs = F.col("_pairs")
+    names = tuple(sorted({n for spec in ROUTE_PARAMS.values() for n in spec}))
+    reports = params(hits.where(F.col("route").isin(*ROUTE_PARAMS)), "query", names, ("event_id", "route"))
     bad = F.lit(None).cast("array<string>")
     for route in ROUTE_PARAMS:
-        bad = F.when(F.col("route") == F.lit(route), _bad_names(route, pairs)).otherwise(bad)
-    bad = F.array_sort(bad)
-    lo = iso_date(param(pairs, "date_from"))
-    hi = iso_date(param(pairs, "date_to"))
+        bad = F.when(F.col("route") == F.lit(route), _bad_names(route)).otherwise(bad)
+    lo = iso_date(F.col("date_from"))
+    hi = iso_date(F.col("date_to"))
     has_dates = F.col("route").isin("/api/metrics", "/api/services")
-    return reports.select(
+    checked = reports.select(
         "event_id",
         "route",
-        bad.alias("bad_params"),
-        (F.size(bad) == 0).alias("valid"),
+        F.array_sort(bad).alias("bad_params"),
         F.coalesce(has_dates & (lo > hi), F.lit(False)).alias("reversed"),
     )
+    return checked.select("event_id", "route", "bad_params", (F.size("bad_params") == 0).alias("valid"), "reversed")

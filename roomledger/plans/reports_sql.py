@@ -325,7 +325,7 @@ pieces AS (
 ),
 kv AS (
   SELECT event_id, ord,
-    {_decoded("CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, 1, strpos(piece, '=') - 1) ELSE piece END")} AS k,
+    CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, 1, strpos(piece, '=') - 1) ELSE piece END AS k,
     {_decoded("CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, strpos(piece, '=') + 1) ELSE '' END")} AS v
   FROM pieces WHERE piece <> ''
 ),
@@ -406,7 +406,7 @@ def _last_params(route_filter: str) -> str:
 pieces AS (SELECT event_id, unnest(parts) AS piece, generate_subscripts(parts, 1) AS ord FROM req),
 kv AS (
   SELECT event_id, ord,
-    {_decoded("CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, 1, strpos(piece, '=') - 1) ELSE piece END")} AS k,
+    CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, 1, strpos(piece, '=') - 1) ELSE piece END AS k,
     {_decoded("CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, strpos(piece, '=') + 1) ELSE '' END")} AS v
   FROM pieces WHERE piece <> ''
 ),

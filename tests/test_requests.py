@@ -2,7 +2,7 @@
 
 import datetime as dt
 import re
-from urllib.parse import parse_qsl
+from urllib.parse import unquote_plus
 
 from roomledger.operators.kpis import METRICS
 from roomledger.operators.request_audit import ROUTE_PARAMS, audit_requests
@@ -37,8 +37,18 @@ def _ok(kind, v):
     raise ValueError(kind)
 
 
+def parse_query(query):
+    """Pieces split on '&' and at the first '='; keys as written, values decoded, last wins."""
+    params = {}
+    for piece in (query or "").split("&"):
+        if piece:
+            key, _, value = piece.partition("=")
+            params[key] = unquote_plus(value)
+    return params
+
+
 def audit_in_python(route, query):
-    params = dict(parse_qsl(query or "", keep_blank_values=True))
+    params = parse_query(query)
     bad = []
     for name, (required, kind) in ROUTE_PARAMS[route].items():
         if name not in params:
@@ -74,6 +84,7 @@ def test_audit_edge_queries(spark):
         (9, "/api/metrics", "date_from"),
         (10, "/api/metrics", None),
         (11, "/api/metrics/monthly", "metric=revenue&range=%zz"),
+        (12, "/api/metrics/monthly", "metric%3Drevenue&metr%69c=revenue"),
     ]
     hits = spark.createDataFrame(rows, "event_id long, route string, query string")
     got = {r["event_id"]: (list(r["bad_params"]), r["valid"], r["reversed"]) for r in audit_requests(hits).collect()}
@@ -88,6 +99,7 @@ def test_audit_edge_queries(spark):
     assert got[9] == (["date_from"], False, False)
     assert got[10] == ([], True, False)
     assert got[11] == (["range"], False, False)
+    assert got[12] == (["metric"], False, False)
     for event_id, route, query in rows:
         assert got[event_id] == audit_in_python(route, query)
 
