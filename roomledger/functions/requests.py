@@ -42,21 +42,27 @@ def _decode(c: Column) -> Column:
     return F.when(encoded, F.coalesce(F.try_url_decode(c), c)).otherwise(c)
 
 
+def raw_param(query: Column, name: str) -> Column:
+    """Last value given for ``name`` in a raw query string, as written; NULL when absent."""
+    pattern = f"(?:^|&){re.escape(name)}(?:=([^&]*))?(?=&|$)"
+    return F.try_element_at(F.regexp_extract_all(F.coalesce(query, F.lit("")), F.lit(pattern), 1), F.lit(-1))
+
+
 def param(query: Column, name: str) -> Column:
     """Decoded last value given for ``name`` in a raw query string; NULL when absent."""
-    pattern = f"(?:^|&){re.escape(name)}(?:=([^&]*))?(?=&|$)"
-    found = F.regexp_extract_all(F.coalesce(query, F.lit("")), F.lit(pattern), 1)
-    return _decode(F.try_element_at(found, F.lit(-1)))
+    return _decode(raw_param(query, name))
 
 
 def params(df: DataFrame, query: str, names: tuple[str, ...], keep: tuple[str, ...]) -> DataFrame:
     """``keep`` columns plus one column per parameter name (its decoded last value).
 
-    The values come out of a generator (``inline`` of a one-row array), so a later filter
-    on them stays above it: each query string is scanned once per name, not once per use.
+    The raw values come out of a generator (``inline`` of a one-row array) and are decoded
+    above it, so each query string is scanned once per name: neither the decoding nor a
+    filter pushed down by the optimizer repeats the scan.
     """
-    row = F.struct(*[F.col(c) for c in keep], *[param(F.col(query), n).alias(n) for n in names])
-    return df.select(F.inline(F.array(row)))
+    row = F.struct(*[F.col(c) for c in keep], *[raw_param(F.col(query), n).alias(n) for n in names])
+    raw = df.select(F.inline(F.array(row)))
+    return raw.select(*keep, *[_decode(F.col(n)).alias(n) for n in names])
 
 
 def iso_date(value: Column) -> Column:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.operators import kpi_ranges, kpis, services
+from roomledger.operators import kpi_ranges, kpis, service_links, services
 from roomledger.operators.periods import (
     DateField,
     MonthWindow,
@@ -23,7 +23,7 @@ from roomledger.operators.periods import (
     month_window,
     previous_month,
 )
-from roomledger.operators.service_lines import service_facts
+from roomledger.operators.service_lines import current_service_lines, service_facts
 from roomledger.sources import conform
 from roomledger.sources.readers import read_table
 
@@ -238,3 +238,9 @@ def kpi_summary_with_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     dump = conform.conform_guest_dump(read_table(spark, data_dir, "guest_dump"))
     both = load_bookings(spark, data_dir).select(*BOOKING_COLUMNS).unionByName(dump.select(*BOOKING_COLUMNS))
     return kpis.kpi_summary(both, load_services(spark, data_dir), FIRST_HALF_2025)
+
+
+def service_links_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service revenue per month split into booking-linked, walk-in and orphan lines."""
+    lines = current_service_lines(read_table(spark, data_dir, "service_lines"), with_versions=False)
+    return service_links.service_links_by_month(lines, load_bookings(spark, data_dir))

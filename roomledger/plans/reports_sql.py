@@ -471,3 +471,22 @@ FROM a"""
 
 # Parameter problems of every logged report request, validated per route.
 REPORT_REQUEST_AUDIT = _audit_sql()
+
+# Service revenue per consumption month by link to bookings: linked, walk-in, orphan.
+SERVICE_LINKS_BY_MONTH = f"""WITH {CURRENT_LINES},
+l AS (
+  SELECT CAST(date_trunc('month', consumed_at) AS DATE) AS month, booking_id, COALESCE(total_amount, 0) AS amount,
+         CASE WHEN booking_id IS NULL THEN 'walk_in'
+              WHEN booking_id IN (SELECT booking_id FROM guests WHERE booking_id IS NOT NULL) THEN 'linked'
+              ELSE 'orphan' END AS kind
+  FROM cur WHERE consumed_at IS NOT NULL
+)
+SELECT month,
+  CAST(COALESCE(SUM(amount) FILTER (WHERE kind = 'linked'), 0) AS DOUBLE) AS linked_amount,
+  CAST(COUNT(*) FILTER (WHERE kind = 'linked') AS BIGINT) AS linked_lines,
+  CAST(COUNT(DISTINCT booking_id) FILTER (WHERE kind = 'linked') AS BIGINT) AS linked_bookings,
+  CAST(COALESCE(SUM(amount) FILTER (WHERE kind = 'walk_in'), 0) AS DOUBLE) AS walk_in_amount,
+  CAST(COUNT(*) FILTER (WHERE kind = 'walk_in') AS BIGINT) AS walk_in_lines,
+  CAST(COALESCE(SUM(amount) FILTER (WHERE kind = 'orphan'), 0) AS DOUBLE) AS orphan_amount,
+  CAST(COUNT(*) FILTER (WHERE kind = 'orphan') AS BIGINT) AS orphan_lines
+FROM l GROUP BY month"""

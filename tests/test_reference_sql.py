@@ -42,6 +42,13 @@ CASES = [
     (requests.client_keys, tables_sql.CLIENT_KEYS),
     (reports.kpi_summary_with_dump, tables_sql.KPI_SUMMARY_WITH_DUMP),
     (requests.parse_limit_rules, tables_sql.PARSE_LIMIT_RULES),
+    (reports.kpi_for_logged_requests, reports_sql.KPI_FOR_LOGGED_REQUESTS),
+    (reports.service_links_by_month, reports_sql.SERVICE_LINKS_BY_MONTH),
+    (requests.report_request_audit, reports_sql.REPORT_REQUEST_AUDIT),
+    (requests.throttle_hits, requests_sql.THROTTLE_HITS),
+    (requests.throttle_default_limits, requests_sql.THROTTLE_DEFAULT_LIMITS),
+    (requests.throttle_daily_limit, requests_sql.THROTTLE_DAILY_LIMIT),
+    (requests.throttle_rejections_by_client, requests_sql.THROTTLE_REJECTIONS_BY_CLIENT),
 ]
 
 # Jobs that write many day partitions: checked on the small odd tables only.
