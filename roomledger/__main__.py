@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
         result = JOBS[args.job](spark, args.data_dir)
     else:
         parser.error(f"unknown job {args.job!r}; see --list")
-    result.write.mode("overwrite").format(args.format).save(args.output)
+    result.write.mode("errorifexists").format(args.format).save(args.output)
     return 0
 
 

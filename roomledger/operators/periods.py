@@ -53,8 +53,17 @@ class Period:
     date_from: dt.date | None = None
     date_to: dt.date | None = None
 
-    def normalized(self, strict: bool = False) -> "Period":
-        """Swap reversed bounds, or raise :class:`ReversedRange` when ``strict``."""
+    def normalized(self, strict: bool = False, as_of: dt.date | None = None) -> "Period":
+        """Swap reversed bounds, or raise :class:`ReversedRange` when ``strict``.
+
+        In strict mode with ``as_of``, a bound after the end of ``as_of``'s month is also
+        rejected, as the dashboard's date picker does.
+        """
+        if strict and as_of is not None:
+            limit = last_day_of_month(as_of)
+            for bound in (self.date_from, self.date_to):
+                if bound is not None and bound > limit:
+                    raise ValueError(f"{bound} is after the current month ({limit})")
         if self.date_from and self.date_to and self.date_from > self.date_to:
             if strict:
                 raise ReversedRange(f"{self.date_from} is after {self.date_to}")

@@ -3,8 +3,7 @@
 Each job takes ``(spark, data_dir)``, reads ``guests`` and ``service_lines`` with
 their declared schemas and answers one report with the dashboard's parameters: the
 first half of 2025 for range reports, 2025-10-15 as "today" for month windows.
-Service revenue always comes from the current version of each service line, rolled
-up by day and raw category before any report reads it.
+Service revenue always comes from the current version of each service line.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from roomledger.operators.periods import (
     month_window,
     previous_month,
 )
-from roomledger.operators.service_lines import current_service_lines, service_facts
+from roomledger.operators.service_lines import current_service_facts, current_service_lines
 from roomledger.sources import conform
 from roomledger.sources.readers import read_table
 
@@ -37,8 +36,12 @@ def load_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily service revenue of current lines, derived from the landing table."""
-    return service_facts(read_table(spark, data_dir, "service_lines"))
+    """Current service lines as (consumption_date, service_type, total_amount).
+
+    Reports aggregate these directly; the stored daily table has the same columns and
+    gives the same answers, so a deployment points the reports at that table instead.
+    """
+    return current_service_facts(read_table(spark, data_dir, "service_lines"))
 
 
 def summary_job(

@@ -34,9 +34,8 @@ def parse_limit_rules(spark: SparkSession, data_dir: str, quarantine_dir: str |
     rules = read_table(spark, data_dir, "limit_rules")
     parsed = lim.parse_limit_rules(rules)
     target = quarantine_dir or new_output_dir(spark, "limit_rules_rejected")
-    rules.join(parsed.where(~F.col("valid")).select("rule_id"), "rule_id", "left_semi").write.mode(
-        "overwrite"
-    ).parquet(target)
+    invalid = rules.join(parsed.where(~F.col("valid")).select("rule_id"), "rule_id", "left_semi")
+    invalid.write.mode("errorifexists").parquet(target)
     return parsed
 
 

@@ -37,8 +37,8 @@ def conform_guest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the text export; rows with a rejected value also go to a quarantine table."""
     dump = read_table(spark, data_dir, "guest_dump")
     root = new_output_dir(spark, "guest_dump")
-    dump.where(conform.has_reject(dump)).write.mode("overwrite").parquet(f"{root}/quarantine")
-    conform.conform_guest_dump(dump).write.mode("overwrite").parquet(f"{root}/conformed")
+    dump.where(conform.has_reject(dump)).write.mode("errorifexists").parquet(f"{root}/quarantine")
+    conform.conform_guest_dump(dump).write.mode("errorifexists").parquet(f"{root}/conformed")
     return spark.read.parquet(f"{root}/conformed")
 
 
@@ -52,7 +52,6 @@ def service_lines_current(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_dir(spark, "service_lines_current")
     current = current_service_lines(read_table(spark, data_dir, "service_lines"))
     service_store.upsert_current_lines(spark, current, path)
-    service_store.upsert_current_lines(spark, current, path)
     return spark.read.parquet(path).where(F.col("line_id").isNotNull()).select(*current.columns)
 
 

@@ -30,8 +30,11 @@ def booking_facts(guests: DataFrame, tiers: tuple[str, ...] = REPEAT_TIERS) -> D
 
 
 def write_booking_facts(facts: DataFrame, path: str) -> None:
-    """Write the fact table partitioned by check-out month (NULL months get their own)."""
-    facts.write.mode("overwrite").partitionBy("checkout_month").parquet(path)
+    """Write a new fact table partitioned by check-out month (NULL months get their own).
+
+    An existing table at ``path`` is an error, never replaced.
+    """
+    facts.write.mode("errorifexists").partitionBy("checkout_month").parquet(path)
 
 
 def read_booking_facts(spark: SparkSession, path: str) -> DataFrame:

@@ -129,8 +129,8 @@ def service_series_document(series: DataFrame, window: str) -> DataFrame:
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """Write the ``report`` column as a JSON-lines folder."""
-    docs.select("report").write.mode("overwrite").text(path)
+    """Write the ``report`` column as a new JSON-lines folder (an existing one is an error)."""
+    docs.select("report").write.mode("errorifexists").text(path)
 
 
 def read_monthly_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,16 +83,20 @@ def read_daily_services(spark: SparkSession, store: ServiceStore) -> DataFrame:
 def _write_days(df: DataFrame, path: str, dynamic: bool = True, spread: str | None = None) -> None:
     """Write day partitions, each day's rows gathered into few tasks (few files per day).
 
-    With ``spread`` the rows are range-partitioned by (day, ``spread``), so a day holding
-    much of the data is still split across several tasks.
+    With ``dynamic`` only the day partitions present in ``df`` are replaced (the upsert);
+    otherwise a new table is created and an existing one is an error. With ``spread`` the
+    rows are range-partitioned by (day, ``spread``), so a day holding much of the data is
+    still split across several tasks.
     """
     if spread is None:
         df = df.repartition("consumption_date")
     else:
         df = df.repartitionByRange("consumption_date", spread)
-    writer = df.write.mode("overwrite").partitionBy("consumption_date")
+    writer = df.write.partitionBy("consumption_date")
     if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
     writer.parquet(path)
 
 
@@ -171,7 +176,8 @@ def upsert_current_lines(spark: SparkSession, rows: DataFrame, path: str) -> lis
     incoming = rows.withColumn("consumption_date", F.to_date("consumed_at"))
     try:
         stored = spark.read.schema(schema).parquet(path).where(F.col("line_id").isNotNull())
-    except Exception:
+    except AnalysisException:
+        # No table yet: this upsert creates it.
         _write_days(incoming, path, dynamic=False, spread="line_id")
         return ["*"]
     cols = incoming.columns

@@ -192,3 +192,10 @@ def test_service_series(spark):
     assert _series(spark, "spa") == ([0, 0, 0, 0, 0], {0})
     with pytest.raises(ValueError):
         _series(spark, "   ")
+
+
+def test_strict_bounds_reject_dates_after_this_month():
+    assert Period(D(2024, 1, 1), D(2024, 5, 31)).normalized(strict=True, as_of=D(2024, 5, 15))
+    with pytest.raises(ValueError):
+        Period(D(2024, 1, 1), D(2024, 6, 1)).normalized(strict=True, as_of=D(2024, 5, 15))
+    assert Period(D(2024, 6, 1), D(2024, 1, 1)).normalized(as_of=D(2024, 5, 15)) == Period(D(2024, 1, 1), D(2024, 6, 1))
