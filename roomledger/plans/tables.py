@@ -58,7 +58,7 @@ def service_lines_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily service table from all service lines."""
     store = service_store.ServiceStore(new_output_dir(spark, "service_store"))
-    service_store.build_store(spark, read_table(spark, data_dir, "service_lines"), store)
+    service_store.write_daily_services(spark, read_table(spark, data_dir, "service_lines"), store.daily_path)
     return service_store.read_daily_services(spark, store)
 
 

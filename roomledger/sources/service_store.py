@@ -100,6 +100,13 @@ def _write_days(df: DataFrame, path: str, dynamic: bool = True, spread: str | No
     writer.parquet(path)
 
 
+def write_daily_services(spark: SparkSession, lines: DataFrame, path: str) -> None:
+    """Create the daily service table alone from a set of service lines."""
+    work_dir(spark)
+    daily = daily_service_rollup(_with_day(current_service_lines(lines, with_versions=False)))
+    _write_days(daily.select(*DAILY_SERVICES.fieldNames()), path, dynamic=False)
+
+
 def build_store(spark: SparkSession, lines: DataFrame, store: ServiceStore) -> None:
     """Create both tables from a set of service lines (any number of versions per line)."""
     work_dir(spark)
