@@ -48,11 +48,6 @@ def raw_param(query: Column, name: str) -> Column:
     return F.try_element_at(F.regexp_extract_all(F.coalesce(query, F.lit("")), F.lit(pattern), 1), F.lit(-1))
 
 
-def param(query: Column, name: str) -> Column:
-    """Decoded last value given for ``name`` in a raw query string; NULL when absent."""
-    return _decode(raw_param(query, name))
-
-
 def params(df: DataFrame, query: str, names: tuple[str, ...], keep: tuple[str, ...]) -> DataFrame:
     """``keep`` columns plus one column per parameter name (its decoded last value).
 

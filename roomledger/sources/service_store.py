@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomledger.operators.service_lines import current_service_lines, daily_service_rollup
+from roomledger.operators.service_lines import current_service_lines, daily_service_rollup, service_facts
 from roomledger.sources.readers import work_dir
 from roomledger.sources.schemas import DAILY_SERVICES, SERVICE_LINES
 
@@ -103,7 +103,7 @@ def _write_days(df: DataFrame, path: str, dynamic: bool = True, spread: str | No
 def write_daily_services(spark: SparkSession, lines: DataFrame, path: str) -> None:
     """Create the daily service table alone from a set of service lines."""
     work_dir(spark)
-    daily = daily_service_rollup(_with_day(current_service_lines(lines, with_versions=False)))
+    daily = service_facts(lines)
     _write_days(daily.select(*DAILY_SERVICES.fieldNames()), path, dynamic=False)
 
 
