@@ -18,7 +18,10 @@ from roomledger.streaming import service_rollup
 from roomledger.streaming import throttle_stream as throttle_stream_job
 from roomledger.streaming.staging import write_ordered_chunks
 
+# Number of successive feed files a replay stages (one micro-batch each).
 FEED_CHUNKS = 6
+# A request received more than this long after it happened is late.
+LATENESS_SECONDS = 600
 
 
 def service_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +38,6 @@ def service_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily_services(spark, store)
 
 
-LATENESS_SECONDS = 600
-
 
 def staged_hits(spark: SparkSession, data_dir: str, feed: str, lateness_seconds: int, max_window: int) -> None:
     """Stage the request log as a feed ordered by arrival, ended by a heartbeat row.
