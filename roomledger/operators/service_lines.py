@@ -39,6 +39,20 @@ def current_service_lines(lines: DataFrame, with_versions: bool = True) -> DataF
     return out.select(*cols)
 
 
+def latest_columns(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """``line_id`` and the given columns of each line's current version.
+
+    Only ``line_id``, ``loaded_at`` and ``columns`` are scanned.
+    """
+    latest = F.max_by(F.struct(*columns), F.col("loaded_at")).alias("_v")
+    return (
+        lines.select("line_id", "loaded_at", *columns)
+        .groupBy("line_id")
+        .agg(latest)
+        .select("line_id", *[F.col(f"_v.{c}").alias(c) for c in columns])
+    )
+
+
 def current_service_facts(lines: DataFrame) -> DataFrame:
     """Current lines reduced to the three columns the reports read.
 

@@ -22,7 +22,7 @@ from roomledger.operators.periods import (
     month_window,
     previous_month,
 )
-from roomledger.operators.service_lines import current_service_facts, current_service_lines
+from roomledger.operators.service_lines import current_service_facts, latest_columns
 from roomledger.sources import conform
 from roomledger.sources.readers import read_table
 
@@ -245,5 +245,5 @@ def kpi_summary_with_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_links_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service revenue per month split into booking-linked, walk-in and orphan lines."""
-    lines = current_service_lines(read_table(spark, data_dir, "service_lines"), with_versions=False)
+    lines = latest_columns(read_table(spark, data_dir, "service_lines"), ("booking_id", "consumed_at", "total_amount"))
     return service_links.service_links_by_month(lines, load_bookings(spark, data_dir))
