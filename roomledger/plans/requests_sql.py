@@ -97,6 +97,6 @@ THROTTLE_REJECTIONS_BY_CLIENT = f"""WITH d AS ({THROTTLE_DEFAULT_LIMITS}),
 x AS (SELECT d.*, h.ts FROM d JOIN hits h USING (event_id))
 SELECT client, CAST(ts AS DATE) AS ts_day, CAST(COUNT(*) AS BIGINT) AS hits,
        CAST(COUNT(*) FILTER (WHERE NOT admitted) AS BIGINT) AS rejected,
-       MIN(ts) FILTER (WHERE NOT admitted) AS first_rejected_at,
+       MIN(ts) FILTER (WHERE NOT admitted) AT TIME ZONE 'UTC' AS first_rejected_at,
        CAST(MAX(retry_after_s) AS BIGINT) AS max_retry_after_s
 FROM x GROUP BY 1, 2"""
