@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm import byte_bpe, simhash, toxicity
+from roomledger.llm import byte_bpe, fm_index, hilbert, simhash, token_files, toxicity, url_filter
 from roomledger.llm.tables import read
+from roomledger.sources.readers import new_output_dir
 
 
 def _tokenizer(name: str) -> str:
@@ -55,3 +56,43 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.groups(read(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in one of 24 shards along a curve through language, source and length."""
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long")
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    docs = read(spark, data_dir, "documents").select("doc_id", "lang", "source", size.alias("size"), crc.alias("text_crc32"))
+    return hilbert.shards(docs, "doc_id", ["lang", "source", "size"], 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL judged by the domain rules."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    judged = url_filter.judge(pages, ["net/", "example.com/de/"], ["example.net/en/", "org/fr/"])
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token files, read back: place, length and checksum of each one's ids."""
+    with open(_tokenizer("word_bpe_49k.json"), encoding="utf-8") as tokenizer:
+        files = token_files.write(read(spark, data_dir, "documents"), new_output_dir(spark, "tokens"), tokenizer.read(), end_id=1)
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return token_files.read(files).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word passages of the benchmark."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = fm_index.contamination(docs, read(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hit_items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("hit_spans") > 0).alias("contaminated"),
+    )

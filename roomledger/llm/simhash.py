@@ -24,7 +24,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,8 @@ MAX_DISTANCE = 4
 GENERATOR = 0b101011100011
 #: First bit and width of each segment of a fingerprint.
 SEGMENTS = ((0, 23), (23, 23), (46, 18))
+#: Kinds of keys with an equal segment: that segment, and the one whose codeword is used.
+ORDER = ((0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1))
 
 
 def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
@@ -110,10 +112,9 @@ class GolayKeys:
             keys.append((key | kind << 40)[usable])
             owners.append(np.broadcast_to(prints[:, None], key.shape)[usable])
 
-        for equal in range(3):
-            for other in {0, 1, 2} - {equal}:
-                add(parts[equal][:, None] << 12 | near[other], near[other] >= 0)
-                kind += 1
+        for equal, other in ORDER:
+            add(parts[equal][:, None] << 12 | near[other], near[other] >= 0)
+            kind += 1
         pairs = (near[0][:, :, None] << 12 | near[1][:, None, :]).reshape(len(prints), -1)
         usable = ((near[0] >= 0)[:, :, None] & (near[1] >= 0)[:, None, :]).reshape(len(prints), -1)
         for third in range(0, 18, 6):
@@ -122,6 +123,18 @@ class GolayKeys:
         return np.concatenate(keys), np.concatenate(owners)
 
 
+def _kind(difference: Column) -> Column:
+    """The first kind of key that two fingerprints with this difference are sure to share."""
+    bits = lambda first, width: F.bit_count(difference.bitwiseAND(F.lit((1 << width) - 1 << first if first + width < 64 else -1 << first)))
+    errors = [bits(*segment) for segment in SEGMENTS]
+    kind = F.when(F.lit(False), -1)
+    for k, (equal, other) in enumerate(ORDER):
+        kind = kind.when((errors[equal] == 0) & (errors[other] <= 2), k)
+    for k in range(3):
+        kind = kind.when(bits(46 + 6 * k, 6) == 0, len(ORDER) + k)
+    return kind
+
+
 def links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """Pairs ``a < b`` of different fingerprints that differ in at most ``distance`` bits.
 
@@ -139,7 +152,9 @@ def links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"key": keys, "a": owners})
 
     rows = prints.select("fingerprint").mapInArrow(keyed, "key long, a long")
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
+    difference = F.col("a").bitwiseXOR(F.col("b"))
+    near = (F.col("a") < F.col("b")) & (F.bit_count(difference) <= distance)
+    near &= F.shiftright("key", 40) == _kind(difference)  # else a pair turns up under each kind
     return rows.join(rows.withColumnRenamed("a", "b"), "key").where(near).select("a", "b").distinct()
 
 
