@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm import byte_bpe, fm_index, hilbert, simhash, token_files, toxicity, url_filter
+from roomledger.llm import ball_tree, byte_bpe, fm_index, hilbert, personal_data, simhash, token_files, toxicity, url_filter
 from roomledger.llm.tables import read
 from roomledger.sources.readers import new_output_dir
 
@@ -96,3 +96,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("hit_items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("hit_spans") > 0).alias("contaminated"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find(docs, personal_data.fit(docs))
+    count = lambda kind: F.size(F.filter("strict_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.STRICT),
+        F.sha2(joined("strict_spans").cast("binary"), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches, by inner product of components in 64ths, of every twentieth vector."""
+    scaled = F.transform("embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(F.floor(x.cast("double") * 64)).cast("double"))
+    vectors = read(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), scaled.alias("vector"))
+    found = ball_tree.top_k(vectors.where("id % 20 = 0"), vectors, 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
