@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from roomledger.llm.worker import map_column
 
 #: Bytes that separate words: ASCII other than digits and small letters.
 SEPARATORS = re.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Consecutive words that make a phrase.
 WINDOW = 10
 #: Every so many positions of a text, the index keeps where its suffix stands.
@@ -250,4 +252,30 @@ def contamination(
     return result
 
 
+def _outside(text: str, spans: list[tuple[int, int]]) -> str:
+    """A text without spans of words and the separators within them."""
+    raw, kept, at = text.encode("utf-8", "replace"), [], 0
+    words = [m.span() for m in WORD.finditer(raw.lower())]
+    for start, end in spans:
+        kept.append(raw[at : words[start][0]])
+        at = words[end - 1][1]
+    return b"".join([*kept, raw[at:]]).decode("utf-8")
+
+
+def without_passages(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the benchmark's passages cut out of ``text``; rows left without words go.
+
+    Rows that had no words before stay as they are.
+    """
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([_outside(x, [(s["start"], s["end"]) for s in found]) if len(found) else x for x, found in zip(texts, spans)])
+
+    found = contamination(docs.select(*docs.columns, F.col(text).alias("_given")), items, "_given")
+    hit = F.aggregate("hit_spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
+    left = found.where((F.col("n_words") == 0) | (hit < F.col("n_words")))
+    return left.withColumn(text, F.when(F.size("hit_spans") > 0, cut(text, "hit_spans")).otherwise(F.col(text))).select(docs.columns)
+
+
 ship_with_tasks(__name__)

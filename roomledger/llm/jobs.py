@@ -7,18 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm import ball_tree, byte_bpe, fm_index, hilbert, personal_data, simhash, token_files, toxicity, url_filter
+from roomledger.llm import ball_tree, byte_bpe, fm_index, hilbert, language, personal_data, simhash, token_files, toxicity, url_filter
 from roomledger.llm.tables import read
 from roomledger.sources.readers import new_output_dir
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count, and digests of token ids and decoded bytes, of every document."""
-    ranks = byte_bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     tokens = byte_bpe.decode(byte_bpe.encode(docs, ranks).drop("text"), ranks)
     return tokens.select(
@@ -77,7 +78,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token files, read back: place, length and checksum of each one's ids."""
-    with open(_tokenizer("word_bpe_49k.json"), encoding="utf-8") as tokenizer:
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as tokenizer:
         files = token_files.write(read(spark, data_dir, "documents"), new_output_dir(spark, "tokens"), tokenizer.read(), end_id=1)
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     return token_files.read(files).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
@@ -118,3 +119,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), scaled.alias("vector"))
     found = ball_tree.top_k(vectors.where("id % 20 = 0"), vectors, 20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, with a quarter of the labels held out."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _remainder("doc_id", 4) == 2
+    found = language.predict(docs.select("doc_id", "text"), language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
