@@ -31,12 +31,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Words and pieces of text that a worker remembers; beyond that it starts afresh, which
 #: costs time only.
-REMEMBERED_WORDS = 900_000
-REMEMBERED_PIECES = 250_000
+REMEMBERED_WORDS = 250_000
+REMEMBERED_PIECES = 150_000
 #: Bytes of new words that one recursive query contracts, which bounds its memory.
-BYTES_PER_QUERY = 1_000_000
+BYTES_PER_QUERY = 300_000
 #: Tokens decoded at a time (a longer document goes by itself).
-TOKENS_AT_A_TIME = 1_000_000
+TOKENS_AT_A_TIME = 500_000
 #: Words of more bytes contract all occurrences of their best pair in one step.
 LONG_WORD = 1_000
 

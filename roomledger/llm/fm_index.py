@@ -36,7 +36,7 @@ SAMPLED = 8
 #: Bytes of benchmark text that a pass over the training texts searches for.
 ITEM_BYTES = 32_000_000
 #: Bytes of text that one index covers.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:

@@ -132,7 +132,7 @@ def word_encoder(tokenizer_json: str, width: int) -> Callable[[str | None], byte
 
     def encoded(text: str | None) -> bytes:
         pieces = (text or "").split(" ")
-        if len(known) > 700_000:
+        if len(known) > 300_000:
             known.clear()
         if new := list(set(pieces).difference(known)):
             for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):

@@ -92,7 +92,7 @@ class Scorer:
         self.words: dict[str, float] = {}
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.words) > 1_000_000:
+        if len(self.words) > 200_000:
             self.words.clear()
         known = self.model.tokens
         for word in words.difference(self.words):

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from roomledger.functions.tasks import ship_with_tasks
 
 #: Characters or list items that one call handles (a longer row goes by itself).
-BLOCK_SIZE = 4_000_000
+BLOCK_SIZE = 2_000_000
 
 
 def kept_by_worker(key: str, make: Callable[[], object]):
