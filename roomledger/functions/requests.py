@@ -20,7 +20,7 @@ from roomledger.functions.columns import strip_text
 
 ANONYMOUS = "anonymous"
 
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def client_key(forwarded_for: Column, peer_host: Column) -> Column:

@@ -29,9 +29,6 @@ UNIT_SECONDS = {
 
 DEFAULT_SCOPE = "default"
 
-# Upper bound on the number of rules a throttle accepts; rules travel with the tasks.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Limit:
@@ -61,7 +58,8 @@ def parse_limit_rules(rules: DataFrame) -> DataFrame:
     """Parse ``limit_text`` into ``max_hits`` and ``window_seconds``; flag malformed rules.
 
     The text is split at its first ``/``; the count must be ASCII digits, the unit one
-    of :data:`UNIT_SECONDS` (case and surrounding white space ignored).
+    of :data:`UNIT_SECONDS` (case and surrounding white space ignored). A count that does not fit
+    a 64-bit integer makes the rule malformed.
     """
     text = F.col("limit_text")
     slash = F.instr(text, "/")
@@ -69,7 +67,7 @@ def parse_limit_rules(rules: DataFrame) -> DataFrame:
     unit_text = F.lower(strip_text(text.substr(slash + 1, F.length(text))))
     units = F.create_map(*[x for k, v in UNIT_SECONDS.items() for x in (F.lit(k), F.lit(v).cast("long"))])
     seconds = F.try_element_at(units, unit_text)
-    hits = F.when(count_text.rlike(r"^[0-9]+$"), count_text.try_cast("bigint"))
+    hits = F.when(count_text.rlike(r"^[0-9]+\z"), count_text.try_cast("bigint"))
     valid = (slash > 0) & hits.isNotNull() & seconds.isNotNull()
     return rules.select(
         "rule_id",
@@ -84,14 +82,11 @@ def parse_limit_rules(rules: DataFrame) -> DataFrame:
 def valid_limits(parsed: DataFrame) -> list[Limit]:
     """The valid rules as :class:`Limit` values, for a throttle to carry to its tasks.
 
-    The rule table is configuration; its size is checked before it is brought to the
-    driver.
+    Rules are configuration that people write, a few for each route; equal rules of a scope
+    share one count, so all of them travel with the tasks.
     """
     chosen = parsed.where("valid").select("rule_id", "scope", "rule_order", "max_hits", "window_seconds")
-    rows = chosen.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} valid rate-limit rules")
     return [
         Limit(r["scope"], int(r["max_hits"]), int(r["window_seconds"]), int(r["rule_id"]), int(r["rule_order"]))
-        for r in rows
+        for r in chosen.toLocalIterator()
     ]

@@ -40,8 +40,8 @@ ROUTE_PARAMS = {
     },
 }
 
-_AT_LEAST_ONE = r"^0*[1-9][0-9]*$"
-_ONE_TO_200 = r"^0*([1-9][0-9]?|1[0-9]{2}|200)$"
+_AT_LEAST_ONE = r"^0*[1-9][0-9]*\z"
+_ONE_TO_200 = r"^0*([1-9][0-9]?|1[0-9]{2}|200)\z"
 
 
 def value_ok(kind: str, v: Column) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomledger.functions.columns import category_key
+
 _LINE_COLUMNS = (
     "booking_id",
     "consumed_at",
@@ -96,3 +98,12 @@ def daily_service_rollup(current: DataFrame) -> DataFrame:
 def service_facts(lines: DataFrame) -> DataFrame:
     """Daily service revenue computed from raw service lines (current versions only)."""
     return daily_service_rollup(current_service_facts(lines))
+
+
+def monthly_totals(daily: DataFrame) -> DataFrame:
+    """Revenue and lines per month and category of a daily table; NULL counts as uncategorised."""
+    month = F.trunc("consumption_date", "month").alias("month")
+    return daily.groupBy(month, category_key(F.col("service_type")).alias("service_type")).agg(
+        F.sum(F.coalesce("total_amount", F.lit(0))).cast("decimal(28,2)").alias("total_amount"),
+        F.sum("line_count").alias("line_count"),
+    )

@@ -75,19 +75,20 @@ class RulePlan:
         return self.routes.get(route, self.default)
 
 
-def decide(state: dict, plan: RulePlan, ts: int, route: str | None) -> tuple[bool, int | None, int | None]:
-    """Decide one hit at ``ts`` (microseconds) and update ``state`` (bucket -> deque)."""
+def decide(recorded: dict, plan: RulePlan, ts: int, route: str | None) -> tuple[bool, int | None, int | None]:
+    """Decide one hit at ``ts`` (microseconds): admitted, rejecting rule, seconds to wait.
+
+    ``recorded`` keeps, for each count, the times of as many hits as the rule allows. The hit is
+    over the limit exactly if the first of these is younger than the window.
+    """
     for rule in plan.rules_for(route):
-        log = state.get(rule.bucket)
-        if log is None:
-            log = state[rule.bucket] = deque()
         window = rule.window_seconds * MICROS
-        while log and ts - log[0] >= window:
-            log.popleft()
-        if len(log) >= rule.max_hits:
-            wait = window - (ts - log[0]) if log else window
-            return False, rule.rule_id, -(-wait // MICROS)
-        log.append(ts)
+        times = recorded.setdefault(rule.bucket, deque(maxlen=rule.max_hits))
+        if len(times) == rule.max_hits:
+            free_at = (times[0] if times else ts) + window
+            if free_at > ts:
+                return False, rule.rule_id, -((ts - free_at) // MICROS)
+        times.append(ts)
     return True, None, None
 
 

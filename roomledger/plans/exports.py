@@ -18,16 +18,14 @@ from roomledger.sources.readers import new_output_dir
 def report_json_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI summary of the first half of 2025 as the dashboard's document."""
     docs = export.kpi_document(reports.kpi_summary(spark, data_dir), reports.FIRST_HALF_2025, DateField.created)
-    export.write_documents(docs, new_output_dir(spark, "report_json_kpi"))
-    return docs
+    return export.write_documents(docs, new_output_dir(spark, "report_json_kpi"))
 
 
 def report_json_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ranking page (50 categories) of the first half of 2025 as a document."""
     ranking = reports.service_ranking(spark, data_dir)
     docs = export.ranking_document(ranking, reports.FIRST_HALF_2025, 1, 50)
-    export.write_documents(docs, new_output_dir(spark, "report_json_services"))
-    return docs
+    return export.write_documents(docs, new_output_dir(spark, "report_json_services"))
 
 
 def monthly_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,15 +45,13 @@ def write_monthly_reports(spark: SparkSession, data_dir: str) -> str:
 def report_json_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each KPI's monthly series and period aggregate as one document per metric."""
     docs = monthly_report_documents(spark, data_dir)
-    export.write_documents(docs, new_output_dir(spark, "report_json_monthly"))
-    return docs
+    return export.write_documents(docs, new_output_dir(spark, "report_json_monthly"))
 
 
 def report_json_service_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spa series of this year as the dashboard's document."""
     docs = export.service_series_document(reports.service_series(spark, data_dir), MonthWindow.this_year.value)
-    export.write_documents(docs, new_output_dir(spark, "report_json_service_series"))
-    return docs
+    return export.write_documents(docs, new_output_dir(spark, "report_json_service_series"))
 
 
 def report_json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

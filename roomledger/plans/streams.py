@@ -28,9 +28,9 @@ def service_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the daily service table from the line feed, in ``loaded_at`` order."""
     root = new_output_dir(spark, "service_rollup_stream")
     feed = f"{root}/feed"
-    write_ordered_chunks(read_table(spark, data_dir, "service_lines"), "loaded_at", feed, FEED_CHUNKS)
+    # The table does not depend on the order of the feed, so its files need none.
+    read_table(spark, data_dir, "service_lines").repartition(FEED_CHUNKS).write.parquet(feed)
     store = ServiceStore(f"{root}/store")
-    service_rollup.init_store(spark, store)
     query = service_rollup.start_rollup_stream(
         spark, service_rollup.read_line_stream(spark, feed), store, f"{root}/checkpoint"
     )

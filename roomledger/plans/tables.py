@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.operators.service_lines import current_service_lines
+from roomledger.operators.service_lines import monthly_totals, service_facts
 from roomledger.sources import bookings, conform, service_store
 from roomledger.sources.readers import new_output_dir, read_table
 
@@ -48,25 +48,38 @@ def conform_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_lines_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of each service line, upserted into a table keyed by line_id."""
-    path = new_output_dir(spark, "service_lines_current")
-    current = current_service_lines(read_table(spark, data_dir, "service_lines"))
-    service_store.upsert_current_lines(spark, current, path)
-    return spark.read.parquet(path).where(F.col("line_id").isNotNull()).select(*current.columns)
+    """Current version of each service line, brought into a stored table."""
+    store = service_store.ServiceStore(new_output_dir(spark, "service_lines_current"))
+    service_store.apply_lines(spark, read_table(spark, data_dir, "service_lines"), store)
+    return service_store.read_current_lines(spark, store)
 
 
-def daily_service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily service table from all service lines."""
+def _stored_rollup(spark: SparkSession, lines: DataFrame) -> DataFrame:
     store = service_store.ServiceStore(new_output_dir(spark, "service_store"))
-    service_store.write_daily_services(spark, read_table(spark, data_dir, "service_lines"), store.daily_path)
+    service_store.write_daily_services(spark, lines, store)
     return service_store.read_daily_services(spark, store)
 
 
+def daily_service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily service table from all service lines."""
+    return _stored_rollup(spark, read_table(spark, data_dir, "service_lines"))
+
+
+def daily_service_rollup_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per category from the stored daily table, checked against the raw lines."""
+    lines = read_table(spark, data_dir, "service_lines")
+    stored = monthly_totals(_stored_rollup(spark, lines)).checkpoint()
+    raw = monthly_totals(service_facts(lines))
+    if not stored.exceptAll(raw).isEmpty() or not raw.exceptAll(stored).isEmpty():
+        raise RuntimeError("the stored daily table differs from the service lines")
+    return stored
+
+
 def daily_service_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table from lines loaded before the cutoff, then refresh it with the rest."""
     lines = read_table(spark, data_dir, "service_lines")
     cutoff = F.lit(REFRESH_CUTOFF.isoformat(sep=" ")).cast("timestamp_ntz")
     store = service_store.ServiceStore(new_output_dir(spark, "service_store"))
-    service_store.build_store(spark, lines.where(F.col("loaded_at") < cutoff), store)
-    service_store.refresh_store(spark, lines.where(F.col("loaded_at") >= cutoff), store)
+    service_store.apply_lines(spark, lines.where(F.col("loaded_at") < cutoff), store)
+    service_store.apply_lines(spark, lines.where(F.col("loaded_at") >= cutoff), store)
     return service_store.read_daily_services(spark, store)

@@ -16,9 +16,9 @@ from roomledger.sources.schemas import MONEY
 
 # Accepted shapes: ISO day, optionally with a time and 1 to 6 fraction digits; money
 # with an optional minus sign and at most two decimals.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONEY_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+TIMESTAMP_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
+DATE_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONEY_SHAPE = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 TYPED_FIELDS = ("created_at", "checkin_date", "total_amount", "bonus_spent")
 

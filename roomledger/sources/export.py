@@ -128,9 +128,13 @@ def service_series_document(series: DataFrame, window: str) -> DataFrame:
     )
 
 
-def write_documents(docs: DataFrame, path: str) -> None:
-    """Write the ``report`` column as a new JSON-lines folder (an existing one is an error)."""
+def write_documents(docs: DataFrame, path: str) -> DataFrame:
+    """Write the ``report`` column as a new JSON-lines folder; returns what the folder holds.
+
+    An existing folder is an error.
+    """
     docs.select("report").write.mode("errorifexists").text(path)
+    return docs.sparkSession.read.schema("report string").text(path)
 
 
 def read_monthly_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -1,211 +1,138 @@
 """Stored service tables: current service lines and daily service revenue.
 
-Both tables are Parquet folders partitioned by ``consumption_date``, so a refresh
-rewrites only the day partitions that a batch of new line versions touches and reports
-prune to the days they read.
-
-Refresh of a batch of newly loaded lines:
-
-1. The latest version of each line in the batch is compared with the stored current
-   version (only ``line_id``, ``loaded_at`` and the day are read for that). The touched
-   days are the days of those stored versions and of the new ones.
-2. The stored lines of the touched days (partition-pruned) and the batch are merged,
-   the latest ``loaded_at`` winning per line, and the daily rollup of those days is
-   recomputed from the merged lines.
-3. Both results are checkpointed, then the daily partitions are overwritten, then the
-   current-line partitions. A refresh stopped between the two writes and run again finds
-   the same touched days (the stored lines are still the old ones) and writes the same
-   partitions; a refresh run twice rewrites identical partitions.
-
-A touched day left without any line keeps an empty marker row (``line_id`` NULL in the
-current lines, ``line_count`` 0 in the daily table) instead of being deleted; the
-readers below skip marker rows.
+Both tables are partitioned by day, and every change writes the days that it touches as a new
+version beside the old ones. A change becomes visible in one step, when a single small file names
+its days and its version; readers take each day from the latest version named for it. A change
+that stops earlier leaves files that nobody reads, and running it again gives the full result.
+
+To find the stored day of an incoming line, a third table keeps the day of each line, partitioned
+by a hash of ``line_id``. A batch reads only the parts that its own lines fall into.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomledger.operators.service_lines import current_service_lines, daily_service_rollup, service_facts
+from roomledger.operators.service_lines import daily_service_rollup, service_facts
 from roomledger.sources.readers import work_dir
 from roomledger.sources.schemas import DAILY_SERVICES, SERVICE_LINES
 
-CURRENT_LINES = T.StructType(SERVICE_LINES.fields + [T.StructField("consumption_date", T.DateType())])
+#: Parts of the table that holds the day of each line.
+KEY_PARTS = 64
 
-# Upper bound on the number of day partitions one refresh may rewrite.
-MAX_TOUCHED_DAYS = 1_000_000
+_STORED = [T.StructField("version", T.StringType()), T.StructField("day", T.StringType())]
+#: ``load_times`` has the distinct ``loaded_at`` of all versions of a line that have arrived.
+LINES = T.StructType(SERVICE_LINES.fields + [T.StructField("load_times", T.ArrayType(T.TimestampNTZType())), *_STORED])
+DAILY = T.StructType(DAILY_SERVICES.fields + _STORED)
+KEYS = T.StructType([T.StructField("line_id", T.LongType()), *_STORED, T.StructField("part", T.IntegerType())])
+COMMITS = T.StructType(_STORED)
 
 
 @dataclass(frozen=True)
 class ServiceStore:
-    """Locations of the current-lines table and the daily service table."""
+    """A folder with the stored tables."""
 
     root: str
 
-    @property
-    def current_path(self) -> str:
-        return f"{self.root.rstrip('/')}/current_lines"
+    def path(self, table: str) -> str:
+        return f"{self.root.rstrip('/')}/{table}"
 
-    @property
-    def daily_path(self) -> str:
-        return f"{self.root.rstrip('/')}/daily_services"
 
+def _day(date: Column) -> Column:
+    """The partition of a date; lines without a date have one of their own."""
+    return F.coalesce(date.cast("string"), F.lit("none"))
 
-def _with_day(lines: DataFrame) -> DataFrame:
-    return lines.select(*SERVICE_LINES.fieldNames(), F.to_date("consumed_at").alias("consumption_date"))
 
+def _part(line_id: Column) -> Column:
+    return F.pmod(F.xxhash64(line_id), F.lit(KEY_PARTS)).cast("int")
 
-def read_current_lines(spark: SparkSession, store: ServiceStore) -> DataFrame:
-    """Current version of every line stored so far."""
-    return (
-        spark.read.schema(CURRENT_LINES)
-        .parquet(store.current_path)
-        .where(F.col("line_id").isNotNull())
-        .select(*CURRENT_LINES.fieldNames())
-    )
 
+def _read(spark: SparkSession, store: ServiceStore, table: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(store.path(table))
+    except AnalysisException:
+        # Nothing has been stored yet.
+        return spark.createDataFrame([], schema)
 
-def read_daily_services(spark: SparkSession, store: ServiceStore) -> DataFrame:
-    """The daily service table: one row per day and raw category."""
-    return (
-        spark.read.schema(DAILY_SERVICES)
-        .parquet(store.daily_path)
-        .where(F.col("line_count") > 0)
-        .select(*DAILY_SERVICES.fieldNames())
-    )
 
+def _latest(spark: SparkSession, store: ServiceStore) -> DataFrame:
+    """The version that holds each day: one row a day."""
+    return _read(spark, store, "commits", COMMITS).groupBy("day").agg(F.max("version").alias("version"))
 
-def _write_days(df: DataFrame, path: str, dynamic: bool = True, spread: str | None = None) -> None:
-    """Write day partitions, each day's rows gathered into few tasks (few files per day).
 
-    With ``dynamic`` only the day partitions present in ``df`` are replaced (the upsert);
-    otherwise a new table is created and an existing one is an error. With ``spread`` the
-    rows are range-partitioned by (day, ``spread``), so a day holding much of the data is
-    still split across several tasks.
-    """
-    if spread is None:
-        df = df.repartition("consumption_date")
-    else:
-        df = df.repartitionByRange("consumption_date", spread)
-    writer = df.write.partitionBy("consumption_date")
-    if dynamic:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("errorifexists")
-    writer.parquet(path)
-
-
-def write_daily_services(spark: SparkSession, lines: DataFrame, path: str) -> None:
-    """Create the daily service table alone from a set of service lines."""
-    work_dir(spark)
-    daily = service_facts(lines)
-    _write_days(daily.select(*DAILY_SERVICES.fieldNames()), path, dynamic=False)
+def _new_version(spark: SparkSession, store: ServiceStore) -> str:
+    """A name that sorts after all committed versions and that no earlier attempt has used."""
+    last = _read(spark, store, "commits", COMMITS).agg(F.max("version")).first()[0]
+    return f"{int(last.split('-')[0]) + 1 if last else 1:012d}-{uuid.uuid4().hex}"
 
 
-def build_store(spark: SparkSession, lines: DataFrame, store: ServiceStore) -> None:
-    """Create both tables from a set of service lines (any number of versions per line)."""
-    work_dir(spark)
-    current = _with_day(current_service_lines(lines, with_versions=False))
-    _write_days(current, store.current_path, dynamic=False, spread="line_id")
-    daily = daily_service_rollup(read_current_lines(spark, store))
-    _write_days(daily.select(*DAILY_SERVICES.fieldNames()), store.daily_path, dynamic=False)
+def _write(df: DataFrame, store: ServiceStore, table: str, version: str, by: str = "day", spread: str | None = None) -> None:
+    """Append a version; ``spread`` splits a day that holds much of the data over several tasks."""
+    gathered = df.repartitionByRange(by, spread) if spread else df.repartition(by)
+    gathered.withColumn("version", F.lit(version)).write.partitionBy("version", by).mode("append").parquet(store.path(table))
 
 
-def _day_filter(days: list, column: str = "consumption_date"):
-    known = [d for d in days if d is not None]
-    cond = F.col(column).isin(*known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(column).isNull()
-    return cond
+def _commit(days: DataFrame, store: ServiceStore, version: str) -> None:
+    """Make a version visible: one file with one row a day, which appears as a whole."""
+    days.select(F.lit(version).alias("version"), "day").coalesce(1).write.mode("append").parquet(store.path("commits"))
 
 
-def refresh_store(spark: SparkSession, batch: DataFrame, store: ServiceStore) -> list:
-    """Apply a batch of newly loaded line versions; returns the rewritten days."""
-    work_dir(spark)
-    incoming = _with_day(current_service_lines(batch, with_versions=False))
-    stored = read_current_lines(spark, store)
-    prior = stored.select("line_id", "consumption_date").join(
-        incoming.select("line_id"), "line_id", "left_semi"
-    )
-    touched_rows = (
-        prior.select("consumption_date")
-        .unionByName(incoming.select("consumption_date"))
-        .distinct()
-        .limit(MAX_TOUCHED_DAYS + 1)
-        .collect()
-    )
-    if len(touched_rows) > MAX_TOUCHED_DAYS:
-        raise ValueError("batch touches too many days for one refresh")
-    days = [r["consumption_date"] for r in touched_rows]
-    if not days:
-        return []
-    in_days = _day_filter(days)
-    candidates = stored.where(in_days).select(*SERVICE_LINES.fieldNames()).unionByName(
-        incoming.select(*SERVICE_LINES.fieldNames())
-    )
-    merged = _with_day(current_service_lines(candidates, with_versions=False)).where(in_days).checkpoint()
-    daily = daily_service_rollup(merged)
-    marker_days = spark.createDataFrame([(d,) for d in days], "consumption_date date")
-    empty_days = marker_days.join(merged.select("consumption_date").distinct(), ["consumption_date"], "left_anti")
-    daily_markers = empty_days.select(
-        F.lit(None).cast("string").alias("service_type"),
-        F.lit(None).cast("decimal(28,2)").alias("total_amount"),
-        F.lit(0).cast("long").alias("line_count"),
-        "consumption_date",
-    )
-    line_markers = empty_days.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in SERVICE_LINES.fields], "consumption_date"
-    )
-    # Only ``merged`` reads a table that is overwritten below; it is already checkpointed.
-    new_daily = daily.select("service_type", "total_amount", "line_count", "consumption_date").unionByName(
-        daily_markers
-    )
-    new_current = merged.unionByName(line_markers)
-    _write_days(new_daily, store.daily_path)
-    _write_days(new_current, store.current_path, spread="line_id")
-    return days
+def _merged(lines: DataFrame) -> DataFrame:
+    """The latest version of each line with all its load times."""
+    columns = SERVICE_LINES.fieldNames()
+    latest = F.max_by(F.struct(*columns), "loaded_at").alias("line")
+    times = F.array_sort(F.array_distinct(F.flatten(F.collect_list("load_times")))).alias("load_times")
+    merged = lines.groupBy("line_id").agg(latest, times).select(*[F.col(f"line.{c}").alias(c) for c in columns], "load_times")
+    return merged.withColumn("day", _day(F.to_date("consumed_at")))
 
 
-def upsert_current_lines(spark: SparkSession, rows: DataFrame, path: str) -> list:
-    """Upsert authoritative current lines (with ``versions``) into a table keyed by line_id.
+def read_current_lines(spark: SparkSession, store: ServiceStore) -> DataFrame:
+    """Current version of every line stored so far, with its number of ``versions``."""
+    lines = _read(spark, store, "current_lines", LINES).join(_latest(spark, store), ["version", "day"])
+    return lines.select(*SERVICE_LINES.fieldNames(), F.size("load_times").cast("long").alias("versions"))
+
+
+def read_daily_services(spark: SparkSession, store: ServiceStore) -> DataFrame:
+    """The daily service table: one row per day and raw category."""
+    daily = _read(spark, store, "daily_services", DAILY).join(_latest(spark, store), ["version", "day"])
+    return daily.select(*DAILY_SERVICES.fieldNames())
+
 
-    Only rows that are new or differ from the stored row are applied, and only their
-    day partitions (old and new) are rewritten; running again on the same input changes
-    nothing. Returns the rewritten days.
+def write_daily_services(spark: SparkSession, lines: DataFrame, store: ServiceStore) -> None:
+    """Store the daily table alone, from a whole set of service lines."""
+    version = _new_version(spark, store)
+    daily = service_facts(lines).withColumn("day", _day(F.col("consumption_date")))
+    _write(daily, store, "daily_services", version)
+    _commit(_read(spark, store, "daily_services", DAILY).where(F.col("version") == version).select("day").distinct(), store, version)
+
+
+def apply_lines(spark: SparkSession, lines: DataFrame, store: ServiceStore) -> DataFrame:
+    """Bring loaded line versions into both tables; returns the ``day`` of each one rewritten.
+
+    Creates the tables if there are none. Of each line the version with the latest ``loaded_at`` is
+    kept, whether it is stored or arrives now, so applying the same lines again changes nothing.
     """
     work_dir(spark)
-    schema = T.StructType(rows.schema.fields + [T.StructField("consumption_date", T.DateType())])
-    incoming = rows.withColumn("consumption_date", F.to_date("consumed_at"))
-    try:
-        stored = spark.read.schema(schema).parquet(path).where(F.col("line_id").isNotNull())
-    except AnalysisException:
-        # No table yet: this upsert creates it.
-        _write_days(incoming, path, dynamic=False, spread="line_id")
-        return ["*"]
-    cols = incoming.columns
-    changed = incoming.join(stored, [incoming[c].eqNullSafe(stored[c]) for c in cols], "left_anti")
-    prior = stored.select("line_id", "consumption_date").join(changed.select("line_id"), "line_id", "left_semi")
-    touched_rows = (
-        prior.select("consumption_date").unionByName(changed.select("consumption_date")).distinct()
-        .limit(MAX_TOUCHED_DAYS + 1).collect()
-    )
-    if len(touched_rows) > MAX_TOUCHED_DAYS:
-        raise ValueError("input touches too many days for one upsert")
-    days = [r["consumption_date"] for r in touched_rows]
-    if not days:
-        return []
-    in_days = _day_filter(days)
-    kept = stored.where(in_days).join(changed.select("line_id"), "line_id", "left_anti")
-    merged = kept.unionByName(changed.where(in_days))
-    marker_days = spark.createDataFrame([(d,) for d in days], "consumption_date date")
-    empty_days = marker_days.join(merged.select("consumption_date").distinct(), ["consumption_date"], "left_anti")
-    markers = empty_days.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields], "consumption_date"
-    )
-    _write_days(merged.unionByName(markers).checkpoint(), path, spread="line_id")
+    incoming = _merged(lines.select(*SERVICE_LINES.fieldNames(), F.array("loaded_at").alias("load_times"))).checkpoint()
+    ids = incoming.select("line_id", _part(F.col("line_id")).alias("part"))
+    latest, committed = _latest(spark, store), _read(spark, store, "commits", COMMITS).select("version").distinct()
+    known = _read(spark, store, "line_days", KEYS).join(committed, "version").join(ids, ["part", "line_id"])
+    before = known.groupBy("line_id").agg(F.max_by("day", "version").alias("day"))
+    days = before.select("day").union(incoming.select("day")).distinct().checkpoint()
+    stored = _read(spark, store, "current_lines", LINES).join(latest.join(days, "day"), ["version", "day"])
+    version = _new_version(spark, store)
+    columns = [*SERVICE_LINES.fieldNames(), "load_times"]
+    _write(_merged(stored.select(columns).union(incoming.select(columns))), store, "current_lines", version, spread="line_id")
+    current = _read(spark, store, "current_lines", LINES).where(F.col("version") == version)
+    daily = daily_service_rollup(current).withColumn("day", _day(F.col("consumption_date")))
+    _write(daily, store, "daily_services", version)
+    placed = current.select("line_id", "day", _part(F.col("line_id")).alias("part"))
+    _write(placed.join(ids, ["part", "line_id"], "left_semi"), store, "line_days", version, by="part")
+    _commit(days, store, version)
     return days

@@ -1,7 +1,7 @@
 """The daily service table maintained continuously from the service line feed.
 
 Each micro-batch of newly loaded line versions is applied with the same refresh as the
-batch job (:func:`roomledger.sources.service_store.refresh_store`): the current-lines
+batch job (:func:`roomledger.sources.service_store.apply_lines`): the current-lines
 table is the per-line state, the latest ``loaded_at`` wins, and only the touched day
 partitions of both tables are rewritten. The refresh is idempotent, so a micro-batch
 replayed after a restart changes nothing: progress lives in the stream checkpoint and
@@ -14,12 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roomledger.sources.schemas import SERVICE_LINES
-from roomledger.sources.service_store import ServiceStore, build_store, refresh_store
-
-
-def init_store(spark: SparkSession, store: ServiceStore) -> None:
-    """Create empty tables so the first micro-batch has something to refresh."""
-    build_store(spark, spark.createDataFrame([], SERVICE_LINES), store)
+from roomledger.sources.service_store import ServiceStore, apply_lines
 
 
 def start_rollup_stream(
@@ -36,7 +31,7 @@ def start_rollup_stream(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh_store(spark, batch, store)
+        apply_lines(spark, batch, store)
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_location)
     if processing_time is not None:

@@ -66,7 +66,7 @@ def _load(state) -> tuple[list, list, list, dict]:
         return [], [], [], {}
     (ids, stamps, routes, scopes, hits, windows, logs) = state.get
     buckets = {
-        (s, int(n), int(w)): deque(int(x) for x in log)
+        (s, int(n), int(w)): deque((int(x) for x in log), maxlen=int(n))
         for s, n, w, log in zip(scopes, hits, windows, logs)
     }
     return list(ids), list(stamps), list(routes), buckets

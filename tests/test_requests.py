@@ -4,6 +4,8 @@ import datetime as dt
 import re
 from urllib.parse import unquote_plus
 
+from pyspark.sql import functions as F
+
 from roomledger.operators.kpis import METRICS
 from roomledger.operators.request_audit import ROUTE_PARAMS, audit_requests
 from roomledger.plans import requests
@@ -137,3 +139,19 @@ def test_parse_limit_rules_flags_malformed(spark, sf001):
             ok = False
         expected = (True, int(count.strip()), units[unit.strip().lower()]) if ok else (False, None, None)
         assert parsed[rule_id] == expected, text
+
+
+def test_numbers_and_dates_end_where_the_text_ends(spark):
+    from roomledger.functions.requests import iso_date
+    from roomledger.operators.request_audit import value_ok
+
+    rows = spark.createDataFrame([("5\n", "0000-01-01"), ("5", "0001-01-01")], "n string, d string")
+    got = rows.select(value_ok("page", F.col("n")), value_ok("page_size", F.col("n")), iso_date(F.col("d")).isNotNull())
+    assert [tuple(r) for r in got.collect()] == [(False, False, False), (True, True, True)]
+
+
+def test_a_count_beyond_64_bits_is_malformed(spark):
+    from roomledger.operators.limits import parse_limit_rules
+
+    rules = spark.createDataFrame([(1, "default", "99999999999999999999/min", 1)], "rule_id long, scope string, limit_text string, rule_order int")
+    assert [r["valid"] for r in parse_limit_rules(rules).collect()] == [False]

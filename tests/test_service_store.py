@@ -11,11 +11,9 @@ from roomledger.sources import service_store as store_mod
 from roomledger.sources.schemas import SERVICE_LINES
 from roomledger.sources.service_store import (
     ServiceStore,
-    build_store,
+    apply_lines,
     read_current_lines,
     read_daily_services,
-    refresh_store,
-    upsert_current_lines,
 )
 from roomledger.streaming import service_rollup
 
@@ -72,45 +70,54 @@ def test_current_lines_keep_latest_version(spark):
 def test_refresh_equals_full_rollup(spark, scratch):
     store = ServiceStore(scratch)
     early, late = _split(spark)
-    build_store(spark, early, store)
-    days = refresh_store(spark, late, store)
-    assert dt.date(2025, 6, 4) in days and dt.date(2025, 5, 1) in days
-    assert dt.date(2025, 6, 6) not in days
+    apply_lines(spark, early, store)
+    days = {r["day"] for r in apply_lines(spark, late, store).collect()}
+    assert {"2025-06-04", "2025-05-01"} <= days
+    assert "none" not in days
     assert _rows(read_daily_services(spark, store)) == _expected(spark)
     before = _rows(read_current_lines(spark, store))
-    refresh_store(spark, late, store)
+    apply_lines(spark, late, store)
     assert _rows(read_daily_services(spark, store)) == _expected(spark)
     assert _rows(read_current_lines(spark, store)) == before
 
 
-def test_refresh_stopped_between_writes_then_rerun(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("stop_at", range(4))
+@pytest.mark.parametrize("halfway", [False, True])
+def test_refresh_stopped_at_any_write_then_rerun(spark, scratch, monkeypatch, stop_at, halfway):
     store = ServiceStore(scratch)
     early, late = _split(spark)
-    build_store(spark, early, store)
-    real = store_mod._write_days
-    calls = []
-
-    def failing(df, path, *args, **kwargs):
-        calls.append(path)
-        if len(calls) == 2:
-            raise RuntimeError("stopped")
-        return real(df, path, *args, **kwargs)
-
-    monkeypatch.setattr(store_mod, "_write_days", failing)
-    with pytest.raises(RuntimeError):
-        refresh_store(spark, late, store)
-    monkeypatch.setattr(store_mod, "_write_days", real)
-    refresh_store(spark, late, store)
+    apply_lines(spark, early, store)
+    before = _rows(read_daily_services(spark, store))
+    write, commit, calls = store_mod._write, store_mod._commit, []
+
+    def stopping(real):
+        def run(df, *args, **kwargs):
+            calls.append(real)
+            if len(calls) > stop_at:
+                if halfway and real is write:
+                    real(df.limit(1), *args, **kwargs)
+                raise RuntimeError("stopped")
+            return real(df, *args, **kwargs)
+
+        return run
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store_mod, "_write", stopping(write))
+        patch.setattr(store_mod, "_commit", stopping(commit))
+        with pytest.raises(RuntimeError):
+            apply_lines(spark, late, store)
+    assert _rows(read_daily_services(spark, store)) == before
+    apply_lines(spark, late, store)
     assert _rows(read_daily_services(spark, store)) == _expected(spark)
 
 
-def test_upsert_of_same_input_changes_nothing(spark, scratch):
-    path = f"{scratch}/current"
-    current = current_service_lines(_lines(spark))
-    upsert_current_lines(spark, current, path)
-    assert upsert_current_lines(spark, current, path) == []
-    stored = spark.read.parquet(path).where("line_id IS NOT NULL").select(*current.columns)
-    assert _rows(stored) == _rows(current)
+def test_current_lines_do_not_depend_on_arrival_order(spark, scratch):
+    early, late = _split(spark)
+    store = ServiceStore(scratch)
+    apply_lines(spark, late, store)
+    apply_lines(spark, early, store)  # older versions arrive last
+    expected = current_service_lines(_lines(spark))
+    assert _rows(read_current_lines(spark, store).select(*expected.columns)) == _rows(expected)
 
 
 def test_stream_restart_does_not_double_count(spark, scratch):
@@ -118,7 +125,6 @@ def test_stream_restart_does_not_double_count(spark, scratch):
     feed = f"{scratch}/feed"
     early, late = _split(spark)
     early.write.parquet(feed, mode="append")
-    service_rollup.init_store(spark, store)
     q = service_rollup.start_rollup_stream(
         spark, service_rollup.read_line_stream(spark, feed), store, f"{scratch}/checkpoint"
     )

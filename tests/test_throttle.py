@@ -127,3 +127,16 @@ def test_idle_gaps_split_a_busy_client(spark):
     assert segments == 6
     expected = brute_force([tuple(r) for r in hits.collect()], BUILT_IN_LIMITS)
     assert _decisions(throttle(hits, BUILT_IN_LIMITS)) == expected
+
+
+def test_thousands_of_rules(spark):
+    from roomledger.operators.limits import parse_limit_rules
+    from roomledger.operators.throttle import throttle
+
+    rules = spark.range(12_000).selectExpr("id AS rule_id", "concat('/r', id) AS scope", "'1/min' AS limit_text", "1 AS rule_order")
+    hits = spark.createDataFrame(
+        [(1, "a", "/r11999", "2025-01-01 00:00:00"), (2, "a", "/r11999", "2025-01-01 00:00:10"), (3, "a", "/r5", "2025-01-01 00:00:20")],
+        "event_id long, client string, route string, ts string",
+    )
+    got = {r["event_id"]: (r["admitted"], r["rejected_by"], r["retry_after_s"]) for r in throttle(hits, valid_limits(parse_limit_rules(rules))).collect()}
+    assert got == {1: (True, None, None), 2: (False, 11_999, 50), 3: (True, None, None)}
