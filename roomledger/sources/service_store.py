@@ -1,12 +1,13 @@
 """Stored service tables: current service lines and daily service revenue.
 
-Both tables are partitioned by day, and every change writes the days that it touches as a new
-version beside the old ones. A change becomes visible in one step, when a single small file names
-its days and its version; readers take each day from the latest version named for it. A change
-that stops earlier leaves files that nobody reads, and running it again gives the full result.
-
-To find the stored day of an incoming line, a third table keeps the day of each line, partitioned
-by a hash of ``line_id``. A batch reads only the parts that its own lines fall into.
+Every change writes the days that it touches as a new version beside the old ones. It becomes
+visible in one step, when a single small file names its days and its version; readers take each
+day from the latest version named for it. A change that stops earlier leaves files that nobody
+reads, and running it again gives the full result. Rows are sorted by day within a version, so a
+reader of few days skips most files and row groups.
+
+To find the stored day of an incoming line, a third table keeps the day of each line, sorted by
+``line_id``. A batch reads the range that its own lines span, which is short where ids rise with time.
 """
 
 from __future__ import annotations
@@ -23,14 +24,11 @@ from roomledger.operators.service_lines import daily_service_rollup, service_fac
 from roomledger.sources.readers import work_dir
 from roomledger.sources.schemas import DAILY_SERVICES, SERVICE_LINES
 
-#: Parts of the table that holds the day of each line.
-KEY_PARTS = 64
-
 _STORED = [T.StructField("version", T.StringType()), T.StructField("day", T.StringType())]
 #: ``load_times`` has the distinct ``loaded_at`` of all versions of a line that have arrived.
 LINES = T.StructType(SERVICE_LINES.fields + [T.StructField("load_times", T.ArrayType(T.TimestampNTZType())), *_STORED])
 DAILY = T.StructType(DAILY_SERVICES.fields + _STORED)
-KEYS = T.StructType([T.StructField("line_id", T.LongType()), *_STORED, T.StructField("part", T.IntegerType())])
+KEYS = T.StructType([T.StructField("line_id", T.LongType()), *_STORED])
 COMMITS = T.StructType(_STORED)
 
 
@@ -49,10 +47,6 @@ def _day(date: Column) -> Column:
     return F.coalesce(date.cast("string"), F.lit("none"))
 
 
-def _part(line_id: Column) -> Column:
-    return F.pmod(F.xxhash64(line_id), F.lit(KEY_PARTS)).cast("int")
-
-
 def _read(spark: SparkSession, store: ServiceStore, table: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(store.path(table))
@@ -72,10 +66,10 @@ def _new_version(spark: SparkSession, store: ServiceStore) -> str:
     return f"{int(last.split('-')[0]) + 1 if last else 1:012d}-{uuid.uuid4().hex}"
 
 
-def _write(df: DataFrame, store: ServiceStore, table: str, version: str, by: str = "day", spread: str | None = None) -> None:
-    """Append a version; ``spread`` splits a day that holds much of the data over several tasks."""
-    gathered = df.repartitionByRange(by, spread) if spread else df.repartition(by)
-    gathered.withColumn("version", F.lit(version)).write.partitionBy("version", by).mode("append").parquet(store.path(table))
+def _write(df: DataFrame, store: ServiceStore, table: str, version: str, *order: str) -> None:
+    """Append a version, ranged and sorted by ``order``: a busy day spreads over several files."""
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("version", F.lit(version))
+    ranged.write.partitionBy("version").mode("append").parquet(store.path(table))
 
 
 def _commit(days: DataFrame, store: ServiceStore, version: str) -> None:
@@ -108,7 +102,7 @@ def write_daily_services(spark: SparkSession, lines: DataFrame, store: ServiceSt
     """Store the daily table alone, from a whole set of service lines."""
     version = _new_version(spark, store)
     daily = service_facts(lines).withColumn("day", _day(F.col("consumption_date")))
-    _write(daily, store, "daily_services", version)
+    _write(daily, store, "daily_services", version, "day", "service_type")
     _commit(_read(spark, store, "daily_services", DAILY).where(F.col("version") == version).select("day").distinct(), store, version)
 
 
@@ -120,19 +114,20 @@ def apply_lines(spark: SparkSession, lines: DataFrame, store: ServiceStore) -> D
     """
     work_dir(spark)
     incoming = _merged(lines.select(*SERVICE_LINES.fieldNames(), F.array("loaded_at").alias("load_times"))).checkpoint()
-    ids = incoming.select("line_id", _part(F.col("line_id")).alias("part"))
+    ids = incoming.select("line_id")
+    span = ids.agg(F.min("line_id"), F.max("line_id")).first()
     latest, committed = _latest(spark, store), _read(spark, store, "commits", COMMITS).select("version").distinct()
-    known = _read(spark, store, "line_days", KEYS).join(committed, "version").join(ids, ["part", "line_id"])
+    near = _read(spark, store, "line_days", KEYS).where(F.col("line_id").between(*map(F.lit, span)))
+    known = near.join(committed, "version").join(ids, "line_id")
     before = known.groupBy("line_id").agg(F.max_by("day", "version").alias("day"))
     days = before.select("day").union(incoming.select("day")).distinct().checkpoint()
     stored = _read(spark, store, "current_lines", LINES).join(latest.join(days, "day"), ["version", "day"])
     version = _new_version(spark, store)
     columns = [*SERVICE_LINES.fieldNames(), "load_times"]
-    _write(_merged(stored.select(columns).union(incoming.select(columns))), store, "current_lines", version, spread="line_id")
+    _write(_merged(stored.select(columns).union(incoming.select(columns))), store, "current_lines", version, "day", "line_id")
     current = _read(spark, store, "current_lines", LINES).where(F.col("version") == version)
     daily = daily_service_rollup(current).withColumn("day", _day(F.col("consumption_date")))
-    _write(daily, store, "daily_services", version)
-    placed = current.select("line_id", "day", _part(F.col("line_id")).alias("part"))
-    _write(placed.join(ids, ["part", "line_id"], "left_semi"), store, "line_days", version, by="part")
+    _write(daily, store, "daily_services", version, "day", "service_type")
+    _write(current.select("line_id", "day").join(ids, "line_id", "left_semi"), store, "line_days", version, "line_id")
     _commit(days, store, version)
     return days
