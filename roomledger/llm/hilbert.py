@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roomledger.functions.tasks import ship_with_tasks
 from roomledger.llm.tables import stored
@@ -41,7 +42,7 @@ def curve_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def _curve(cells: pd.DataFrame) -> pd.Series:
     return pd.Series(curve_index(cells.to_numpy()))
 

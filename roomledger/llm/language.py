@@ -28,10 +28,10 @@ UNITS = 10
 SEGMENT = 128
 #: Bytes that the network reads at once, which bounds its memory.
 BLOCK_BYTES = 1_000_000
-#: Labelled texts to learn from, at most about; characters taken from each; passes over them.
+#: Labelled texts to learn from, at most about; characters taken from each; batches in all.
 FIT_ROWS = 4_000
 FIT_CHARS = 60
-PASSES = 8
+STEPS = 200
 BATCH = 200
 LEARNING_RATE = 0.02
 
@@ -111,8 +111,8 @@ class Network:
         for k, text in enumerate(texts):
             given[: len(text), k] = np.frombuffer(text, np.uint8)
         first = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        second, step, steps = {k: np.zeros_like(w) for k, w in self.weights.items()}, 0, PASSES * -(-len(texts) // BATCH)
-        for _ in range(PASSES):
+        second, step = {k: np.zeros_like(w) for k, w in self.weights.items()}, 0
+        while step < STEPS:
             order = draw.permutation(len(texts))
             for at in range(0, len(order), BATCH):
                 rows, step = order[at : at + BATCH], step + 1
@@ -120,7 +120,7 @@ class Network:
                     first[k] = 0.9 * first[k] + 0.1 * g
                     second[k] = 0.99 * second[k] + 0.01 * g**2
                     change = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
-                    self.weights[k] -= (LEARNING_RATE * (1 - step / (steps + 1)) * change).astype(np.float32)
+                    self.weights[k] -= (LEARNING_RATE * max(0.0, 1 - step / (STEPS + 1)) * change).astype(np.float32)
 
     def read(self, texts: list[bytes]) -> np.ndarray:
         """Mean probabilities of each text over all its bytes."""
