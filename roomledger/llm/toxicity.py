@@ -159,9 +159,9 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", rows: int
 
     def tokens(batches):
         for batch in batches:
-            found = [{t for w in set(WORDS.findall(x.lower())) for t in tokens_of(w)} for x in batch["text"].to_pylist()]
-            labels = np.repeat(batch["label"].to_numpy(), [len(x) for x in found])
-            yield pa.RecordBatch.from_pydict({"token": pa.array([t for x in found for t in x], pa.string()), "label": labels})
+            for text, label in zip(batch["text"], batch["label"].to_pylist()):
+                found = {t for w in set(WORDS.findall(text.as_py().lower())) for t in tokens_of(w)}
+                yield pa.RecordBatch.from_pydict({"token": pa.array(found, pa.string()), "label": pa.array([label] * len(found), pa.int32())})
 
     sizes = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
