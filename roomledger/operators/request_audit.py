@@ -91,3 +91,25 @@ def audit_requests(hits: DataFrame) -> DataFrame:
         F.coalesce(has_dates & (lo > hi), F.lit(False)).alias("reversed"),
     )
     return checked.select("event_id", "route", "bad_params", (F.size("bad_params") == 0).alias("valid"), "reversed")
+
+
+def check_date_ranges(hits: DataFrame) -> DataFrame:
+    """The date range of each range report's request, with the first problem by the date form's rules.
+
+    The form sends well-formed dates up to the end of the current month, in order. An absent or
+    empty date is no bound. ``problem`` is NULL if the form could have sent the range.
+    """
+    wanted = hits.where(F.col("route").isin("/api/metrics", "/api/services"))
+    month_end = F.last_day(F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86_400).cast("int")))
+    wanted = wanted.withColumn("month_end", month_end)
+    given = params(wanted, "query", ("date_from", "date_to"), ("event_id", "route", "month_end"))
+    bounds = given.withColumns({"_from": iso_date(F.col("date_from")), "_to": iso_date(F.col("date_to"))})
+    malformed = lambda text, day: (F.col(text) != "") & F.col(day).isNull()
+    problem = (
+        F.when(malformed("date_from", "_from"), "from_malformed")
+        .when(malformed("date_to", "_to"), "to_malformed")
+        .when(F.col("_from") > F.col("month_end"), "from_future")
+        .when(F.col("_to") > F.col("month_end"), "to_future")
+        .when(F.col("_from") > F.col("_to"), "reversed")
+    )
+    return bounds.select("event_id", "route", F.col("_from").alias("date_from"), F.col("_to").alias("date_to"), problem.alias("problem"))

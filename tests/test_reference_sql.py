@@ -2,7 +2,7 @@
 
 import pytest
 
-from roomledger.plans import exports, reports, reports_sql, requests, requests_sql, streams, tables, tables_sql
+from roomledger.plans import analysis, analysis_sql, exports, reports, reports_sql, requests, requests_sql, streams, tables, tables_sql
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -49,6 +49,11 @@ CASES = [
     (requests.throttle_default_limits, requests_sql.THROTTLE_DEFAULT_LIMITS),
     (requests.throttle_daily_limit, requests_sql.THROTTLE_DAILY_LIMIT),
     (requests.throttle_rejections_by_client, requests_sql.THROTTLE_REJECTIONS_BY_CLIENT),
+    (analysis.nightly_occupancy, analysis_sql.NIGHTLY_OCCUPANCY),
+    (analysis.guest_return_cohorts, analysis_sql.GUEST_RETURN_COHORTS),
+    (analysis.service_pairs, analysis_sql.SERVICE_PAIRS),
+    (analysis.service_revenue_restated, analysis_sql.SERVICE_REVENUE_RESTATED),
+    (analysis.date_range_check, analysis_sql.DATE_RANGE_CHECK),
 ]
 
 # Jobs that write many day partitions: checked on the small odd tables only.
