@@ -21,8 +21,9 @@ from roomledger.operators.periods import (
     current_month,
     month_window,
     previous_month,
+    window_period,
 )
-from roomledger.operators.service_lines import current_service_facts, latest_columns
+from roomledger.operators.service_lines import current_service_facts, latest_columns, lines_touching
 from roomledger.sources import conform
 from roomledger.sources.readers import read_table
 
@@ -35,13 +36,15 @@ def load_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "guests")
 
 
-def load_services(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_services(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
     """Current service lines as (consumption_date, service_type, total_amount).
 
+    With a ``period``, every line consumed in it is there, and few others.
+
     Reports aggregate these directly; the stored daily table has the same columns and
     gives the same answers, so a deployment points the reports at that table instead.
     """
-    return current_service_facts(read_table(spark, data_dir, "service_lines"))
+    return current_service_facts(lines_touching(read_table(spark, data_dir, "service_lines"), period.normalized()))
 
 
 def summary_job(
@@ -52,7 +55,7 @@ def summary_job(
 ) -> DataFrame:
     """The nine KPIs for ``period``, taking the bounds and the date field as arguments."""
     return kpis.kpi_summary(
-        load_bookings(spark, data_dir), load_services(spark, data_dir), period, date_field
+        load_bookings(spark, data_dir), load_services(spark, data_dir, period), period, date_field
     )
 
 
@@ -109,9 +112,8 @@ def monthly_job(
 ) -> DataFrame:
     """Base measures per month of a named window, gaps filled with zeros."""
     first, last = month_window(window, as_of)
-    return kpis.monthly_kpis(
-        spark, load_bookings(spark, data_dir), load_services(spark, data_dir), first, last, date_field
-    )
+    lines = load_services(spark, data_dir, window_period(first, last))
+    return kpis.monthly_kpis(spark, load_bookings(spark, data_dir), lines, first, last, date_field)
 
 
 def monthly_kpis_this_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +167,7 @@ def series_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_job(spark: SparkSession, data_dir: str, period: Period, page: int, page_size: int) -> DataFrame:
-    return services.service_ranking(load_services(spark, data_dir), period, page, page_size)
+    return services.service_ranking(load_services(spark, data_dir, period), period, page, page_size)
 
 
 def service_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +191,7 @@ def service_ranking_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_ranking_by_month(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """The ranking of each month of ``year`` that has lines."""
     period = Period(dt.date(year, 1, 1), dt.date(year, 12, 31))
-    return services.service_ranking_by_month(load_services(spark, data_dir), period)
+    return services.service_ranking_by_month(load_services(spark, data_dir, period), period)
 
 
 def series_job(
@@ -200,7 +202,7 @@ def series_job(
     as_of: dt.date = AS_OF,
 ) -> DataFrame:
     first, last = month_window(window, as_of)
-    return services.service_series(spark, load_services(spark, data_dir), service_type, first, last)
+    return services.service_series(spark, load_services(spark, data_dir, window_period(first, last)), service_type, first, last)
 
 
 def service_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +220,7 @@ def service_series_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_series_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = month_window(MonthWindow.last_12_months, AS_OF)
-    return services.service_series_all_categories(load_services(spark, data_dir), first, last)
+    return services.service_series_all_categories(load_services(spark, data_dir, window_period(first, last)), first, last)
 
 
 def service_series_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +242,7 @@ def kpi_summary_with_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs for the first half of 2025 over both property systems' bookings."""
     dump = conform.conform_guest_dump(read_table(spark, data_dir, "guest_dump"))
     both = load_bookings(spark, data_dir).select(*BOOKING_COLUMNS).unionByName(dump.select(*BOOKING_COLUMNS))
-    return kpis.kpi_summary(both, load_services(spark, data_dir), FIRST_HALF_2025)
+    return kpis.kpi_summary(both, load_services(spark, data_dir, FIRST_HALF_2025), FIRST_HALF_2025)
 
 
 def service_links_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
