@@ -31,8 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Words and pieces of text that a worker remembers; beyond that it starts afresh, which
 #: costs time only.
-REMEMBERED_WORDS = 250_000
-REMEMBERED_PIECES = 150_000
+REMEMBERED = 600_000
 #: Bytes of new words that one recursive query contracts, which bounds its memory.
 BYTES_PER_QUERY = 300_000
 #: Tokens decoded at a time (a longer document goes by itself).
@@ -113,8 +112,7 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
         self.tables: set[str] = set()
@@ -153,7 +151,7 @@ class Codec:
         tokens = found["tokens"].combine_chunks()
         ids, ends = tokens.flatten().to_numpy().astype("<i4").tobytes(), tokens.offsets.to_numpy() * 4
         for k, start, end in zip(found["word"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
-            self.words[words[k][0]] = ids[start:end]
+            self.known[words[k][0]] = ids[start:end]
 
     def _learn(self, words: Iterable[str]) -> None:
         """Find the tokens of words that are not remembered yet."""
@@ -162,7 +160,7 @@ class Codec:
         for word in words:
             raw = word.encode("utf-8", "replace")
             if (whole := self.ranks.get(raw)) is not None:
-                self.words[word] = whole.to_bytes(4, "little")
+                self.known[word] = whole.to_bytes(4, "little")
                 continue
             blocks[CONTRACT if len(raw) <= LONG_WORD else CONTRACT_LONG].append((word, raw))
             size += len(raw)
@@ -193,20 +191,27 @@ class Codec:
                 pieces[-1] += " " + piece
         return pieces
 
+    def _words(self, piece: str) -> list[str]:
+        """The split pattern's words in a piece; letters with at most a mark behind need no matching."""
+        body = piece.removeprefix(" ")
+        if body.isalpha():
+            return [piece]
+        if body[-1:] in {".", ","} and body[:-1].isalpha():
+            return [piece[:-1], piece[-1]]
+        return self.split(piece)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text, as little-endian 32-bit integers."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        if len(self.pieces) > REMEMBERED_PIECES:
-            self.pieces.clear()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
         new: set[str] = set()
         for text in texts:
             new.update(self._cut(text or ""))
-        split = {piece: self.split(piece) for piece in new.difference(self.pieces)}
-        self._learn({word for words in split.values() for word in words}.difference(self.words))
-        ids = self.words.__getitem__
-        self.pieces.update({piece: b"".join(map(ids, words)) for piece, words in split.items()})
-        return [b"".join(map(self.pieces.__getitem__, self._cut(text or ""))) for text in texts]
+        split = {piece: self._words(piece) for piece in new.difference(self.known)}
+        self._learn({word for words in split.values() for word in words}.difference(self.known))
+        ids = self.known.__getitem__
+        self.known.update({piece: b"".join(map(ids, words)) for piece, words in split.items() if len(words) != 1})
+        return [b"".join(map(self.known.__getitem__, self._cut(text or ""))) for text in texts]
 
     def decode(self, tokens: pa.ListArray) -> list[bytes]:
         """The bytes of each list of token ids."""
