@@ -27,6 +27,8 @@ from roomledger.llm.tables import stored
 from roomledger.llm.worker import kept_by_worker
 
 MAGIC = b"TOKSHRD1"
+#: Pieces of text that a worker remembers; beyond that it starts afresh, which costs time only.
+REMEMBERED = 600_000
 #: Bits of each level of the hash for each key that reaches it.
 BITS_PER_KEY = 2
 
@@ -118,10 +120,11 @@ class Shard:
 
 
 def word_encoder(tokenizer_json: str, width: int) -> Callable[[str | None], bytes]:
-    """Encodes a text as ids of ``width`` bytes with a tokenizer that drops white space.
+    """Encodes a text as ids of ``width`` bytes with a tokenizer that drops white space and case.
 
-    Such a tokenizer treats what single spaces separate independently, so each different piece is
-    encoded once and remembered. Special tokens are not added, and their strings are plain text.
+    Such a tokenizer treats what white space separates independently of case, so
+    each different piece is encoded once and remembered; a mark behind a word is encoded by itself.
+    Special tokens are not added, and their strings are plain text.
     """
     from tokenizers import Tokenizer
 
@@ -130,13 +133,20 @@ def word_encoder(tokenizer_json: str, width: int) -> Callable[[str | None], byte
     tokenizer.encode_special_tokens = True
     known: dict[str, bytes] = {"": b""}
 
+    def parts(piece: str) -> tuple[str, ...]:
+        return (piece[:-1], piece[-1]) if piece[-1] in ".," and piece[:-1].isalpha() else (piece,)
+
     def encoded(text: str | None) -> bytes:
-        pieces = (text or "").split(" ")
-        if len(known) > 300_000:
+        # Lower-casing bytes changes A to Z only; other letters are left to the tokenizer.
+        pieces = (text or "").encode("utf-8", "replace").lower().decode("utf-8").replace("\n", " ").split(" ")
+        if len(known) > REMEMBERED:
             known.clear()
-        if new := list(set(pieces).difference(known)):
-            for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, f"<u{width}").tobytes()
+            known[""] = b""
+        if new := {piece: parts(piece) for piece in set(pieces).difference(known)}:
+            words = list({word for split in new.values() for word in split}.difference(known))
+            for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+                known[word] = np.array(found.ids, f"<u{width}").tobytes()
+            known.update({piece: known[split[0]] + known[split[1]] for piece, split in new.items() if len(split) == 2})
         return b"".join(map(known.__getitem__, pieces))
 
     return encoded
