@@ -158,26 +158,48 @@ def links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     return rows.join(rows.withColumnRenamed("a", "b"), "key").where(near).select("a", "b").distinct()
 
 
+def _classes(rows: DataFrame, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """Fingerprints of ``rows`` (``key``, ``text``), and each different one with its ``first`` key and ``component``."""
+    hashed = rows.withColumn("text_hash", F.xxhash64("text"))
+    prints = stored(fingerprints(hashed, "text", shingle).select("key", "text_hash", "fingerprint"), "fingerprints")
+    first = stored(prints.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct-fingerprints")
+    linked = components(links(first, distance), "a", "b").withColumnRenamed("node", "fingerprint")
+    return prints, first.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = MAX_DISTANCE) -> DataFrame:
     """Each row's ``key``, ``fingerprint`` and ``component_id``: the smallest key that links reach.
 
     Rows with equal keys stay apart but share a group, as do null and empty texts, whose
-    fingerprint is zero.
+    fingerprint is zero. A group in which every key is null has a null ``component_id``.
     """
-    prints = stored(fingerprints(docs.select(key, text), text, shingle).select(key, "fingerprint"), "fingerprints")
-    first = stored(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "distinct-fingerprints")
-    linked = components(links(first, distance), "a", "b").withColumnRenamed("node", "fingerprint")
-    known = first.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    prints, known = _classes(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), shingle, distance)
     smallest = known.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(known.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        key, "fingerprint", "component_id"
-    )
+    found = prints.join(known.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint")
+    return found.select(F.col("key").alias(key), "fingerprint", "component_id")
+
 
+def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of each group of near-duplicates in ``docs``: the one with the smallest key.
 
-def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without near-duplicates: of each group, the rows with its smallest key stay."""
-    kept = groups(docs, key, text).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi")
+    A null key comes after all others. Of rows with equal keys in a group one text stays, and of
+    rows that are equal in key and text any one.
+    """
+    prints, known = _classes(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), shingle, distance)
+    order = F.struct(F.col("first").isNull().alias("no_key"), F.col("first").alias("key"), "fingerprint")
+    chosen = known.groupBy("component").agg(F.min(order).alias("row")).select("row.key", "row.fingerprint")
+    same = prints["key"].eqNullSafe(chosen["key"]) & (prints["fingerprint"] == chosen["fingerprint"])
+    texts = prints.join(chosen, same, "left_semi").groupBy("key", "fingerprint", "text_hash").agg(F.count("*").alias("copies"))
+    texts = texts.groupBy("key", "fingerprint").agg(F.min(F.struct("text_hash", "copies")).alias("text"))
+    kept = stored(texts.select(F.col("key").alias("_key"), F.col("text.text_hash").alias("_text"), F.col("text.copies").alias("_copies")), "kept")
+
+    hashed = docs.withColumn("_hash", F.xxhash64(text))
+    found = lambda rows: hashed.join(rows, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_hash") == F.col("_text")), "left_semi")
+    repeated = kept.where("_copies > 1")
+    if repeated.isEmpty():
+        return found(kept).select(docs.columns)
+    # Only repeated rows have to meet; all others stay where they are.
+    return found(kept.where("_copies = 1")).union(found(repeated).dropDuplicates([key, "_hash"])).select(docs.columns)
 
 
 ship_with_tasks(__name__)

@@ -56,6 +56,14 @@ def test_near_duplicate_groups(spark):
     assert simhash.keep_first(_docs(spark, texts)).count() == len(set(expected))
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    base, other = (" ".join(f"{letter}{k * k % 97}" for k in range(400)) for letter in "wv")
+    rows = [(5, base), (5, other), (3, base), (3, base), (None, base), (None, "no key"), (None, "no key"), (7, None), (8, "")]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(3, base), (5, other), (None, "no key"), (7, None)]))
+    assert simhash.keep_first(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {tuple(r) for r in components(links, "a", "b").collect()}
