@@ -7,6 +7,7 @@ session's work folder and returns the documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomledger.operators import kpis
 from roomledger.operators.periods import DateField, MonthWindow
@@ -43,9 +44,10 @@ def write_monthly_reports(spark: SparkSession, data_dir: str) -> str:
 
 
 def report_json_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each KPI's monthly series and period aggregate as one document per metric."""
+    """Each KPI's monthly series and period aggregate as one document per ``metric``."""
     docs = monthly_report_documents(spark, data_dir)
-    return export.write_documents(docs, new_output_dir(spark, "report_json_monthly"))
+    written = export.write_documents(docs, new_output_dir(spark, "report_json_monthly"))
+    return written.select(F.get_json_object("report", "$.metric").alias("metric"), "report")
 
 
 def report_json_service_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,12 @@ def test_monthly_documents(spark, sf001):
         assert len(doc["points"]) == 10 and doc["range"] == "this_year" and doc["date_field"] == "created_at"
 
 
+def test_monthly_documents_keep_their_key(spark, sf001):
+    docs = exports.report_json_monthly(spark, sf001)
+    assert docs.columns == ["metric", "report"]
+    assert all(json.loads(r["report"])["metric"] == r["metric"] for r in docs.collect())
+
+
 def test_many_ranges_match_one_summary_each(spark, odd):
     b = reports.load_bookings(spark, odd)
     s = reports.load_services(spark, odd)
