@@ -35,7 +35,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a label in place of each piece of personal data."""
-    return personal_data.redact(docs, personal_data.fit(docs))
+    return personal_data.redact(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

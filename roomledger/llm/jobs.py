@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm import ball_tree, byte_bpe, fm_index, hilbert, language, personal_data, simhash, token_files, toxicity, url_filter
-from roomledger.llm.tables import read
+from roomledger.llm.tables import read, stored
 from roomledger.sources.readers import new_output_dir
 
 
@@ -102,7 +102,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    found = personal_data.find(docs, personal_data.fit(docs))
+    scanned = stored(personal_data.scan(docs).drop("text"), "scanned")
+    found = personal_data.choose(scanned, personal_data.fit(scanned))
     count = lambda kind: F.size(F.filter("strict_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(

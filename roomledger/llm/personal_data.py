@@ -2,10 +2,13 @@
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone numbers; their spans
 always count. Looser patterns propose more spans: any word with an at sign, and any run of digits
-with usual separators. Boosted trees judge these by their format and the words before them. They
+with usual separators. Boosted trees judge these by their format and the text around them. They
 learn from the corpus itself: a proposal that overlaps a strict span is an example of personal data,
-any other one is not, and what makes the strict patterns strict (a check digit, a plus sign, a
-number range) is not among the features. A proposal that the trees take for personal data counts too.
+and one that can't be any (digits of a hexadecimal string, a card number with a wrong check digit, a
+date) is a counterexample. All others, such as a phone number without a plus sign, teach nothing;
+the trees know such numbers from international ones, which they also see without the country code.
+What makes the strict patterns strict (a check digit, a plus sign, a number range) is not among the
+features. A proposal that the trees take for personal data counts too.
 
 Everything runs as SQL expressions inside the scan; the trees become nested conditions. Null and
 empty texts have no spans. Positions count characters from 0, with the end exclusive.
@@ -35,28 +38,41 @@ STRICT = {
 }
 #: Loose patterns, by the kind that their spans get.
 LOOSE = {"address": r"[^\s@]{1,64}+@[^\s@]{1,255}+", "number": r"[0-9(][0-9().\x20-]{5,40}[0-9]"}
-#: Characters before a span that its features look at.
-BEFORE = 12
-#: Texts whose proposals the trees are fitted on, at most about.
-FIT_TEXTS = 20_000
+#: Proposals that can't be personal data, by their whole text.
+NO_ADDRESS = r"^[^\p{L}\p{N}]+@|@[^\p{L}\p{N}]+$"
+DATE = r"^(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3]?[0-9]\.[01]?[0-9]\.(?:19|20)[0-9]{2})(?:\x20[0-2]?[0-9])?$"
+#: Card numbers that are too long for a phone number.
+LONG_CARD = r"^(?:[0-9]{16,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})$"
+#: The start of an international phone number, after its plus sign.
+COUNTRY_CODE = r"^[0-9]{1,3}[\x20.-]+"
+#: Characters before and after a span that its features look at.
+AROUND = 12
+#: Labelled proposals that the trees are fitted on, at most about.
+FIT_PROPOSALS = 20_000
 TREES, DEPTH = 8, 3
-#: Least share of strict spans among the proposals above the chosen threshold.
+#: Least share of strict spans among the labelled proposals above the chosen threshold.
 PRECISION = 0.95
 
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
-def _matches(text: Column, pattern: str, make: Callable[[Column, Column, Column], Column], kind: str) -> Column:
-    """An array with ``make(start, match, text before it)`` of every match, of SQL type ``kind``."""
+def _matches(text: Column, pattern: str, make: Callable[[Column, Column, Column, Column], Column], kind: str) -> Column:
+    """An array with ``make(start, match, text before it, text after it)`` of every match, of SQL type ``kind``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    # What lies between the matches gives their places.
-    pairs = F.zip_with(found, F.split(text, pattern, -1), lambda m, gap: F.struct(gap.alias("gap"), m.alias("found")))
+
+    def joined(gaps: Column) -> Column:
+        pairs = F.zip_with(found, gaps, lambda m, gap: F.struct(gap.alias("gap"), m.alias("found")))
+        later = F.slice(gaps, 2, F.size(gaps))
+        return F.zip_with(pairs, later, lambda pair, gap: F.struct(pair["gap"].alias("gap"), pair["found"].alias("found"), gap.alias("after")))
+
+    # What lies between the matches gives their places. The array of one element has the text split only once.
+    pairs = F.get(F.transform(F.array(F.split(text, pattern, -1)), joined), F.lit(0))
     pairs = F.filter(pairs, lambda pair: pair["found"].isNotNull())
 
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
-        made = make(start, pair["found"], pair["gap"]).cast(kind)
+        made = make(start, pair["found"], pair["gap"], pair["after"]).cast(kind)
         return F.struct((start + F.length(pair["found"])).alias("at"), F.concat(done["made"], F.array(made)).alias("made"))
 
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("made"))
@@ -85,7 +101,7 @@ def strict_spans(text: Column) -> Column:
     spans = []
     for rank, (kind, pattern) in enumerate(STRICT.items()):
 
-        def span(start: Column, found: Column, _: Column, rank: int = rank, kind: str = kind) -> Column:
+        def span(start: Column, found: Column, *_: Column, rank: int = rank, kind: str = kind) -> Column:
             end = F.when(_valid(kind, found), start + F.length(found))
             return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
 
@@ -93,21 +109,41 @@ def strict_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*spans))
 
 
+def _impossible(kind: str, found: Column, before: Column, after: Column) -> Column:
+    """Whether a proposal is known not to be personal data, given that it overlaps no strict span."""
+    if kind == "address":
+        return found.rlike(NO_ADDRESS)
+    inside = before.rlike("(?:^|[^0-9A-Za-z])[0-9A-Fa-f]*$") & after.rlike("^[0-9A-Fa-f]*(?:$|[^0-9A-Za-z])")
+    hexadecimal = inside & (before.rlike("[A-Fa-f]$") | after.rlike("^[A-Fa-f]"))
+    return hexadecimal | found.rlike(LONG_CARD) | found.rlike(DATE)
+
+
 def proposals(text: Column) -> Column:
-    """Spans of the loose patterns with their features."""
+    """Spans of the loose patterns with their features, and whether they can't be personal data.
+
+    ``national`` has the features that a number after a plus sign has without its country code.
+    """
     proposed = []
     for rank, (kind, pattern) in enumerate(LOOSE.items(), len(STRICT)):
 
-        def proposal(start: Column, found: Column, gap: Column, rank: int = rank, kind: str = kind) -> Column:
+        def proposal(start: Column, found: Column, gap: Column, after: Column, rank: int = rank, kind: str = kind) -> Column:
             count = lambda given, wanted: F.length(F.regexp_replace(given, f"[^{wanted}]", "")).cast("double")
-            before = F.right(gap, F.lit(BEFORE))
-            features = [F.lit(float(rank)), F.length(found).cast("double")]
-            features += [count(found, wanted) for wanted in ("0-9", ".", "\\x20", "()", "-", "a-zA-Z")]
-            features += [count(before, wanted) for wanted in ("a-zA-Z", "0-9", ":=", "\\x20")]
-            end = start + F.length(found)
-            return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), F.array(*features).alias("features"))
-
-        proposed.append(_matches(text, pattern, proposal, SPAN[:-1] + ",features:array<double>>"))
+            before, after = F.right(gap, F.lit(AROUND)), F.left(after, F.lit(AROUND))
+            context = [count(before, wanted) for wanted in ("a-zA-Z", "0-9", ":=", "\\x20")]
+            context += [side.rlike(touching).cast("double") for side, touching in ((before, "[a-zA-Z]$"), (after, "^[a-zA-Z]"))]
+
+            def features(found: Column) -> Column:
+                counts = [count(found, wanted) for wanted in ("0-9", ".", "\\x20", "()", "-", "a-zA-Z")]
+                return F.array(F.lit(float(rank)), F.length(found).cast("double"), *counts, *context)
+
+            national = F.when(before.endswith("+"), features(F.regexp_replace(found, COUNTRY_CODE, "")))
+            end, never = start + F.length(found), _impossible(kind, found, before, after)
+            return F.struct(
+                start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
+                features(found).alias("features"), national.alias("national"), never.alias("never"),
+            )
+
+        proposed.append(_matches(text, pattern, proposal, SPAN[:-1] + ",features:array<double>,national:array<double>,never:boolean>"))
     return F.concat(*proposed)
 
 
@@ -143,47 +179,66 @@ def _nodes(lines: Iterator[str]) -> object:
     return int(feature), float(limit), left, _nodes(lines)
 
 
-def fit(docs: DataFrame, text: str = "text", texts: int = FIT_TEXTS) -> Trees:
-    """Trees fitted on the proposals of about ``texts`` different texts, chosen by a hash.
+def scan(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with ``strict_spans``, ``proposed`` (see :func:`proposals`) and ``text_hash``."""
+    given = F.coalesce(F.col(text), F.lit(""))
+    return docs.withColumns({"strict_spans": strict_spans(given), "proposed": proposals(given), "text_hash": F.xxhash64(given)})
+
+
+def fit(scanned: DataFrame) -> Trees:
+    """Trees fitted on about ``FIT_PROPOSALS`` labelled proposals of different texts, chosen by a hash.
 
-    The threshold is the lowest margin above which strict spans make up ``PRECISION`` of the
-    proposals. Without proposals of both sorts no tree is grown, and none is accepted.
+    Above the threshold, strict spans make up ``PRECISION`` of the labelled proposals of all documents.
+    It lies halfway between the lowest margin for which this holds and the next one. Without examples of both sorts no tree is grown, and no
+    proposal is accepted.
     """
-    known = docs.select(F.col(text).alias("text")).where("text IS NOT NULL")
+    spans = scanned.select("text_hash", "strict_spans", F.explode("proposed").alias("p"))
+    label = F.when(_overlaps(F.col("p"), F.col("strict_spans")), 1.0).when(F.col("p.never"), 0.0)
+    rows = spans.select("text_hash", "p.start", "p.rank", F.col("p.features").alias("given"), "p.national", label.alias("label"))
+    rows = stored(rows.where("label IS NOT NULL"), "labelled")
+    known = rows.dropDuplicates()
     total = known.count()
-    if total > texts:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(2**32)) < int(texts / total * 2**32))
-    spans = known.dropDuplicates().select(strict_spans(F.col("text")).alias("strict"), F.explode(proposals(F.col("text"))).alias("p"))
-    rows = stored(spans.select(F.col("p.features").alias("given"), _overlaps(F.col("p"), F.col("strict")).cast("double").alias("label")), "proposals")
-    if rows.select("label").distinct().count() < 2:
+    if total > FIT_PROPOSALS:
+        known = known.where(F.pmod(F.xxhash64("text_hash"), F.lit(2**32)) < int(FIT_PROPOSALS / total * 2**32))
+    known = stored(known, "examples")
+    if known.select("label").distinct().count() < 2:
         return Trees()
+    national = known.where("label = 1 AND national IS NOT NULL").select(F.col("national").alias("given"), "label")
+    known = known.select("given", "label").unionAll(national)
     booster = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, labelCol="label", featuresCol="features")
-    model = booster.fit(rows.withColumn("features", array_to_vector("given")))
+    model = booster.fit(known.withColumn("features", array_to_vector("given")))
     grown = Trees([(w, _nodes(iter(t.toDebugString.splitlines()[1:]))) for w, t in zip(model.treeWeights, model.trees)])
     margins = rows.groupBy(F.round(grown.margin(F.col("given")), 6).alias("margin")).agg(F.sum("label").alias("hits"), F.count("*").alias("n"))
-    hits = n = 0  # there are no more margins than combinations of leaves
-    for row in margins.orderBy(F.desc("margin")).collect():
+    margins = margins.orderBy(F.desc("margin")).collect()  # no more than combinations of leaves
+    hits = n = 0
+    for row, lower in zip(margins, [*margins[1:], None]):
         hits, n = hits + row["hits"], n + row["n"]
         if hits >= PRECISION * n:
-            grown.threshold = row["margin"] - 1e-6
+            grown.threshold = (row["margin"] + lower["margin"]) / 2 if lower else row["margin"] - 1e-6
     return grown
 
 
-def find(docs: DataFrame, trees: Trees, text: str = "text") -> DataFrame:
-    """``docs`` with ``strict_spans`` and ``spans`` (these and the accepted proposals), by start."""
-    given = F.coalesce(F.col(text), F.lit(""))
-    found = docs.withColumn("strict_spans", strict_spans(given))
+def choose(scanned: DataFrame, trees: Trees) -> DataFrame:
+    """Scanned documents with ``spans``, the strict ones and the accepted proposals, by start."""
     if not trees.trees or trees.threshold == float("inf"):
-        return found.withColumn("spans", F.col("strict_spans"))
+        return scanned.withColumn("spans", F.col("strict_spans")).drop("proposed", "text_hash")
     accepted = F.filter(
-        proposals(given), lambda p: (trees.margin(p["features"]) >= trees.threshold) & ~_overlaps(p, F.col("strict_spans"))
+        "proposed", lambda p: (trees.margin(p["features"]) >= trees.threshold) & ~p["never"] & ~_overlaps(p, F.col("strict_spans"))
     )
     more = F.transform(accepted, lambda p: F.struct(*[p[name].alias(name) for name in ("start", "rank", "end", "kind")]))
-    return found.withColumn("spans", F.array_sort(F.concat("strict_spans", more)))
+    return scanned.withColumn("spans", F.array_sort(F.concat("strict_spans", more))).drop("proposed", "text_hash")
 
 
-def redact(docs: DataFrame, trees: Trees, text: str = "text") -> DataFrame:
-    """``docs`` with the kind in brackets in place of each span; overlapping spans are one."""
+def find(docs: DataFrame, trees: Trees, text: str = "text") -> DataFrame:
+    """``docs`` with ``strict_spans`` and ``spans`` (these and the accepted proposals), by start."""
+    return choose(scan(docs, text), trees)
+
+
+def redact(docs: DataFrame, trees: Trees | None = None, text: str = "text") -> DataFrame:
+    """``docs`` with the kind in brackets in place of each span; overlapping spans are one.
+
+    Without ``trees``, they are fitted on ``docs``.
+    """
     source = F.col(text)
 
     def step(done: Column, span: Column) -> Column:
@@ -194,5 +249,8 @@ def redact(docs: DataFrame, trees: Trees, text: str = "text") -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     finish = lambda done: F.concat(done["text"], F.substring(source, done["at"] + 1, F.length(source)))
     clean = F.when(F.size("_spans") > 0, F.aggregate("_spans", start, step, finish)).otherwise(source)
-    found = find(docs.select(*docs.columns, source.alias("_text")), trees, "_text").withColumnRenamed("spans", "_spans")
-    return found.withColumn(text, clean).select(docs.columns)
+    scanned = scan(docs, text)
+    if trees is None:
+        scanned = stored(scanned, "scanned")
+        trees = fit(scanned)
+    return choose(scanned, trees).withColumnRenamed("spans", "_spans").withColumn(text, clean).select(docs.columns)

@@ -158,6 +158,14 @@ def test_strict_personal_data(spark):
     assert clean[2]["text"] == "[phone], [card]" and clean[5]["text"] is None
 
 
+def test_phone_numbers_without_a_plus_sign_are_redacted(spark):
+    # Made-up phone numbers and hexadecimal strings.
+    texts = [f"call +1 ({200 + k}) 555-{1000 + k} now" for k in range(60)] + [f"call ({200 + k}) 555-{1000 + k} now" for k in range(200)]
+    texts += [f"key a{1234567 + k}be now, on 2024-05-{10 + k % 20} too" for k in range(60)]
+    clean = [r["text"] for r in personal_data.redact(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert clean == ["call [phone] now"] * 60 + ["call [number] now"] * 200 + texts[260:]
+
+
 def test_maximal_segments():
     assert toxicity.maximal_segments([(0, 4.0), (3, 3.0), (9, 1.0)], -1.0) == [(0, 3, 5.0), (9, 9, 1.0)]
     assert toxicity.maximal_segments([], -1.0) == []
