@@ -28,8 +28,9 @@ UNITS = 10
 SEGMENT = 128
 #: Bytes that the network reads at once, which bounds its memory.
 BLOCK_BYTES = 1_000_000
-#: Labelled texts to learn from, at most about; characters taken from each; batches in all.
+#: Labelled texts to learn from, at most about; least bound for one language; characters taken from each; batches in all.
 FIT_ROWS = 4_000
+FIT_LEAST = 20
 FIT_CHARS = 60
 STEPS = 200
 BATCH = 200
@@ -138,17 +139,21 @@ class Network:
 def fit(labelled: DataFrame, text: str = "text", label: str = "lang", rows: int = FIT_ROWS) -> Network:
     """A network from rows with a text and a language, of which about ``rows`` are used.
 
-    They are chosen by a hash of the text, which also says where the piece begins that is learned.
+    Every language has an equal part in them, so that a rare one is learned from a table of any size;
+    one with fewer texts gives all it has. Equal texts count once. Texts are chosen by their hash,
+    which also says where the piece begins that is learned.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(label).alias("label"))
     known = known.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text"))
-    total = known.count()
-    if total > rows:
-        known = known.where(F.pmod(F.xxhash64("hash"), F.lit(2**32)) < int(rows / total * 2**32))
-    begin = F.pmod("hash", F.greatest(F.length("text") - FIT_CHARS, F.lit(0)) + 1).cast("int") + 1
-    pieces = known.select("label", F.substring("text", begin, F.lit(FIT_CHARS)).alias("piece")).orderBy("hash", "label").collect()
-    if not pieces:
+    sizes = known.groupBy("label").agg(F.approx_count_distinct("hash").alias("n")).collect()
+    if not sizes:
         return Network()
+    part = max(FIT_LEAST, rows // len(sizes))
+    below = F.create_map(*[F.lit(x) for r in sizes for x in (r["label"], int(min(1.0, part / r["n"]) * 2**32))])
+    known = known.where(F.pmod(F.xxhash64("hash"), F.lit(2**32)) < F.element_at(below, F.col("label")))
+    begin = F.pmod("hash", F.greatest(F.length("text") - FIT_CHARS, F.lit(0)) + 1).cast("int") + 1
+    pieces = known.select("hash", "label", F.substring("text", begin, F.lit(FIT_CHARS)).alias("piece"))
+    pieces = pieces.dropDuplicates().orderBy("hash", "label").collect()
     languages = sorted({p["label"] for p in pieces})
     network = Network.fresh(languages)
     network.train([p["piece"].encode("utf-8", "replace") for p in pieces], np.array([languages.index(p["label"]) for p in pieces]))

@@ -181,6 +181,15 @@ def test_toxicity_learns_made_up_words(spark):
     assert scored[0]["toxic_passages"][0]["start"] == 6
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(language.Network, "train", lambda self, texts, labels: learned.extend(self.languages[k] for k in labels))
+    rows = [(f"common words {k}", "en") for k in range(20_000)] + [(f"rare words {k}", "xx") for k in range(5)] + [("one text", "yy")] * 5_000
+    network = language.fit(spark.createDataFrame(rows, "text string, lang string"), rows=300)
+    assert network.languages == ["en", "xx", "yy"]
+    assert learned.count("xx") == 5 and learned.count("yy") == 1 and 50 < learned.count("en") < 150
+
+
 def test_language_on_held_out_documents(spark, sf001):
     found = jobs.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right = found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
