@@ -91,4 +91,15 @@ def shards(df: DataFrame, key: str, columns: list[str], count: int) -> DataFrame
     return ranged.withColumn("slot", F.expr(f"_at - (shard * {total}L) div {count}L")).drop("_row", "_at")
 
 
+def write(df: DataFrame, key: str, columns: list[str], count: int, path: str) -> DataFrame:
+    """Write whole rows as Parquet, a folder ``shard=N`` for each shard; returns what the folders hold.
+
+    Every file is sorted by the place on the curve. An existing folder is an error.
+    """
+    placed = shards(df, key, columns, count)
+    ordered = placed.sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
+
+
 ship_with_tasks(__name__)

@@ -60,12 +60,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document in one of 24 shards along a curve through language, source and length."""
+    """All documents as files of 24 shards along a curve through language, source and length, read back."""
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long")
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    docs = read(spark, data_dir, "documents").select("doc_id", "lang", "source", size.alias("size"), crc.alias("text_crc32"))
-    return hilbert.shards(docs, "doc_id", ["lang", "source", "size"], 24).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve"
+    docs = read(spark, data_dir, "documents").withColumn("size", size)
+    written = hilbert.write(docs, "doc_id", ["lang", "source", "size"], 24, new_output_dir(spark, "shards"))
+    return written.select(
+        "doc_id", size.alias("size"), crc.alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve"
     )
 
 

@@ -121,6 +121,28 @@ def test_hilbert_neighbours_touch_and_shards_are_even(spark):
     assert hilbert.shards(table.limit(0), "doc_id", ["lang", "size"], 7).count() == 0
 
 
+def test_shard_files_hold_whole_rows_in_curve_order(spark, scratch):
+    rows = [(k, f"text {k}", f"l{k % 3}", k % 17) for k in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, size long")
+    back = hilbert.write(table, "doc_id", ["lang", "size"], 7, f"{scratch}/shards")
+    assert sorted(tuple(r) for r in back.select(table.columns).collect()) == rows
+    folders = [name for name in os.listdir(f"{scratch}/shards") if name.startswith("shard=")]
+    assert sorted(folders) == [f"shard={k}" for k in range(7)]
+    for folder in folders:
+        for name in os.listdir(f"{scratch}/shards/{folder}"):
+            if name.endswith(".parquet"):
+                slots = [r["slot"] for r in spark.read.parquet(f"{scratch}/shards/{folder}/{name}").collect()]
+                assert slots == sorted(slots)
+
+
+def test_shard_job_writes_the_documents(spark, sf001, monkeypatch, scratch):
+    monkeypatch.setattr(jobs, "new_output_dir", lambda spark, label: f"{scratch}/{label}")
+    found = jobs.hilbert_shards(spark, sf001)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    written = spark.read.parquet(f"{scratch}/shards").select(docs.columns)
+    assert found.count() == docs.count() == written.count() and written.exceptAll(docs).isEmpty()
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.net/en/1?x", "https://net", "http://example.com/de/#a", "http://example.org/fr/", "no url", None, "http://xnet/a"]
     pages = spark.createDataFrame([(k, u) for k, u in enumerate(urls)], "page_id long, url string")
