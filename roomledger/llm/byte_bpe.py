@@ -3,7 +3,7 @@
 A text is cut into words by the vocabulary's split pattern. Every word that a worker has not
 seen yet becomes one row per byte; a recursive query joins neighbouring tokens with the
 merge table and contracts each word's leftmost pair of minimum rank until no pair of the
-word can be merged. Decoding joins token rows with the vocabulary and puts their bytes
+word can be merged. In long words, all places of that pair are contracted in one step, with the same outcome. Decoding joins token rows with the vocabulary and puts their bytes
 together in order of position.
 
 Null and empty texts have no tokens. Rows are mapped one to one, so repeated rows stay, and
@@ -29,15 +29,15 @@ from roomledger.llm.worker import kept_by_worker, map_column
 #: How the vocabulary for many languages cuts a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words and pieces of text that a worker remembers; beyond that it starts afresh, which
-#: costs time only.
-REMEMBERED = 600_000
+#: Words and pieces of text that a worker notes before it forgets those that it has not met since it
+#: last did so. Forgetting costs time only.
+REMEMBERED = 300_000
 #: Bytes of new words that one recursive query contracts, which bounds its memory.
 BYTES_PER_QUERY = 300_000
 #: Tokens decoded at a time (a longer document goes by itself).
 TOKENS_AT_A_TIME = 500_000
-#: Words of more bytes contract all occurrences of their best pair in one step.
-LONG_WORD = 1_000
+#: Longer words contract all places of their best pair in one step.
+LONG_WORD = 32
 
 #: ``id`` is a word's number (upper bits) and a byte's position in it (lower 20 bits). ``best``
 #: packs the rank of a word's best pair with the positions of its two tokens.
@@ -66,31 +66,32 @@ FROM state JOIN (SELECT id >> 20 AS word, max(step) AS last FROM state GROUP BY
 GROUP BY word
 """
 
-#: The same for long words. Where occurrences of the best pair overlap (``aaaa``), ``run``
-#: counts those directly before a token: an even number leaves the token free to start a pair,
-#: an odd one means that the token before has taken it. A pair with a token made in this step
-#: ranks after the step's own pair, so the outcome is that of one contraction at a time.
+#: The same for long words, of which only the latest token of each position is kept (-1 if merged away).
+#: Where places of the best pair overlap (``aaaa``), ``run`` counts those up to a token: every second one is free
+#: to start a pair, since the token before has taken the others. Both tokens of a merge have lower ranks than its
+#: result, so a pair with a token made in this step never ranks before the step's own pair.
 CONTRACT_LONG = """
-WITH RECURSIVE state(step, word, pos, token) AS (
-    SELECT 0, word, pos, token::BIGINT FROM word_bytes
-    UNION ALL
-    SELECT step + 1, word, row_number() OVER (PARTITION BY word ORDER BY pos),
-        CASE WHEN merged = best THEN merged ELSE token END
-    FROM (
-        SELECT *, pos - 1 - coalesce(max(pos) FILTER (merged IS NULL OR merged > best) OVER (
-            PARTITION BY word ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
-        FROM (
-            SELECT s.*, m.merged, min(m.merged) OVER (PARTITION BY s.word) AS best
-            FROM (
-                SELECT *, (token << 16) | lead(token) OVER (PARTITION BY word ORDER BY pos) AS pair
-                FROM state
-            ) s LEFT JOIN merges m ON m.pair = s.pair
-        ) WHERE best IS NOT NULL
-    ) WHERE run % 2 = 0
+WITH RECURSIVE state(id, token) USING KEY (id) AS (
+    SELECT (word::BIGINT << 32) | pos, token::BIGINT FROM word_bytes
+    UNION
+    (WITH live AS (
+        SELECT id, lead(id) OVER o AS next_id, (token << 16) | lead(token) OVER o AS pair
+        FROM recurring.state WHERE token >= 0 AND id >> 32 IN (SELECT id >> 32 FROM state)
+        WINDOW o AS (PARTITION BY id >> 32 ORDER BY id)
+    ), ranked AS (
+        SELECT id, next_id, merged, min(merged) OVER (PARTITION BY id >> 32) AS best,
+            row_number() OVER (PARTITION BY id >> 32 ORDER BY id) AS place
+        FROM live LEFT JOIN merges USING (pair)
+    ), chosen AS (
+        SELECT id, next_id, merged FROM (
+            SELECT *, place - coalesce(max(place) FILTER (merged IS DISTINCT FROM best) OVER (
+                PARTITION BY id >> 32 ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+            FROM ranked WHERE best IS NOT NULL
+        ) WHERE merged = best AND run % 2 = 1
+    )
+    SELECT id, merged FROM chosen UNION ALL SELECT next_id, -1 FROM chosen)
 )
-SELECT word, list(token ORDER BY pos) AS tokens
-FROM (SELECT *, max(step) OVER (PARTITION BY word) AS last FROM state)
-WHERE step = last GROUP BY word
+SELECT id >> 32 AS word, list(token ORDER BY id) AS tokens FROM state WHERE token >= 0 GROUP BY 1
 """
 
 #: The connection has one thread, so the aggregate takes the rows in the order of the subquery.
@@ -113,6 +114,7 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
         self.tables: set[str] = set()
@@ -125,14 +127,24 @@ class Codec:
             self.tables.add(name)
 
     def _merges(self) -> dict[str, pa.Array]:
-        """Every cut of a token into two tokens, as one number, with the token's id."""
-        pair, merged = [], []
+        """The two tokens, as one number, that each token is merged from, with its id.
+
+        A token arises in one way only: by the merges that its own bytes go through. A vocabulary whose
+        tokens arise from later ones was not made by merging, and is refused.
+        """
+        last, pair, merged = len(self.ranks), [], []
         for token, rank in self.ranks.items():
-            for cut in range(1, len(token)):
-                first, second = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
-                if first is not None and second is not None:
-                    pair.append(first << 16 | second)
-                    merged.append(rank)
+            parts = [token[k : k + 1] for k in range(len(token))]
+            while len(parts) > 2:
+                ranks = [self.ranks.get(a + b, last) for a, b in zip(parts, parts[1:])]
+                best = ranks.index(min(ranks))
+                parts[best : best + 2] = [parts[best] + parts[best + 1]]
+            if len(parts) == 2:
+                first, second = (self.ranks.get(part, last) for part in parts)
+                if max(first, second) >= rank:
+                    raise ValueError(f"token {rank} is not a merge of earlier tokens")
+                pair.append(first << 16 | second)
+                merged.append(rank)
         return {"pair": pa.array(pair, pa.int64()), "merged": pa.array(merged, pa.int64())}
 
     def _contract(self, words: list[tuple[str, bytes]], query: str) -> None:
@@ -200,18 +212,24 @@ class Codec:
             return [piece[:-1], piece[-1]]
         return self.split(piece)
 
+    def _unknown(self, pieces: set[str]) -> set[str]:
+        """Those of ``pieces`` that are not remembered; the others are noted as met again."""
+        missing = pieces.difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update((piece, self.older[piece]) for piece in again)
+        return missing - again
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text, as little-endian 32-bit integers."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new: set[str] = set()
-        for text in texts:
-            new.update(self._cut(text or ""))
-        split = {piece: self._words(piece) for piece in new.difference(self.known)}
-        self._learn({word for words in split.values() for word in words}.difference(self.known))
+            self.older, self.known = self.known, {}
+        cuts = [self._cut(text or "") for text in texts]
+        new = set().union(*cuts)
+        split = {piece: self._words(piece) for piece in self._unknown(new)}
+        self._learn(self._unknown({word for words in split.values() for word in words}))
         ids = self.known.__getitem__
         self.known.update({piece: b"".join(map(ids, words)) for piece, words in split.items() if len(words) != 1})
-        return [b"".join(map(self.known.__getitem__, self._cut(text or ""))) for text in texts]
+        return [b"".join(map(self.known.__getitem__, cut)) for cut in cuts]
 
     def decode(self, tokens: pa.ListArray) -> list[bytes]:
         """The bytes of each list of token ids."""

@@ -34,6 +34,21 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark, ranks):
     assert byte_bpe.encode(_docs(spark, TEXTS).limit(0), ranks).count() == 0
 
 
+def test_byte_bpe_of_long_words(ranks):
+    draw = np.random.default_rng(1)
+    thai, latin = [chr(c) for c in range(0xE01, 0xE2F)], list("abcdefghij")
+    words = ["a" * 200_000, "".join(draw.choice(latin, 12_000)), *("".join(draw.choice(thai, 100)) for _ in range(1000))]
+    words += ["".join(draw.choice(list("aab"), n)) for n in range(30, 90)]
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for ids, word in zip(byte_bpe.Codec(ranks).encode(words), words):
+        assert np.frombuffer(ids, "<i4").tolist() == plain.encode_ordinary(word)
+
+
+def test_byte_bpe_refuses_a_vocabulary_that_no_merging_made():
+    with pytest.raises(ValueError):
+        byte_bpe.Codec({b"a": 0, b"b": 1, b"aba": 2, b"ab": 3}).encode(["abab"])
+
+
 def test_golay_keys_meet_up_to_four_bits():
     draw, golay = np.random.default_rng(3), simhash.GolayKeys()
     for distance in range(5):
