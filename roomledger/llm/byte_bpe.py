@@ -215,9 +215,8 @@ class Codec:
     def _unknown(self, pieces: set[str]) -> set[str]:
         """Those of ``pieces`` that are not remembered; the others are noted as met again."""
         missing = pieces.difference(self.known)
-        again = missing.intersection(self.older)
-        self.known.update((piece, self.older[piece]) for piece in again)
-        return missing - again
+        self.known.update((piece, self.older[piece]) for piece in missing if piece in self.older)
+        return missing.difference(self.known)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text, as little-endian 32-bit integers."""

@@ -27,8 +27,9 @@ from roomledger.llm.tables import stored
 from roomledger.llm.worker import kept_by_worker
 
 MAGIC = b"TOKSHRD1"
-#: Pieces of text that a worker remembers; beyond that it starts afresh, which costs time only.
-REMEMBERED = 600_000
+#: Pieces of text that a worker notes before it forgets those that it has not met since it last did so.
+#: Forgetting costs time only.
+REMEMBERED = 300_000
 #: Bits of each level of the hash for each key that reaches it.
 BITS_PER_KEY = 2
 
@@ -132,21 +133,29 @@ def word_encoder(tokenizer_json: str, width: int) -> Callable[[str | None], byte
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     known: dict[str, bytes] = {"": b""}
+    older: dict[str, bytes] = {}
 
     def parts(piece: str) -> tuple[str, ...]:
-        return (piece[:-1], piece[-1]) if piece[-1] in ".," and piece[:-1].isalpha() else (piece,)
+        # In lower case, some letters end with a mark, which a full stop or comma would join.
+        return (piece[:-1], piece[-1]) if piece[-1] in ".," and piece[:-1].lower().isalpha() else (piece,)
+
+    def plain(word: str) -> str:
+        # The tokenizer composes letters with their marks before it drops case, so only ASCII can go first.
+        return word.lower() if word.isascii() else word
 
     def encoded(text: str | None) -> bytes:
-        # Lower-casing bytes changes A to Z only; other letters are left to the tokenizer.
-        pieces = (text or "").encode("utf-8", "replace").lower().decode("utf-8").replace("\n", " ").split(" ")
+        nonlocal known, older
+        text = plain((text or "").encode("utf-8", "replace").decode("utf-8"))
+        pieces = text.replace("\n", " ").split(" ")
         if len(known) > REMEMBERED:
-            known.clear()
-            known[""] = b""
-        if new := {piece: parts(piece) for piece in set(pieces).difference(known)}:
-            words = list({word for split in new.values() for word in split}.difference(known))
-            for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            known, older = {"": b""}, known
+        if new := set(pieces).difference(known):
+            known.update((piece, older[piece]) for piece in new if piece in older)
+            split = {piece: parts(piece) for piece in new.difference(known)}
+            words = list({word for found in split.values() for word in found}.difference(known))
+            for word, found in zip(words, tokenizer.encode_batch_fast(list(map(plain, words)), add_special_tokens=False)):
                 known[word] = np.array(found.ids, f"<u{width}").tobytes()
-            known.update({piece: known[split[0]] + known[split[1]] for piece, split in new.items() if len(split) == 2})
+            known.update((piece, known[found[0]] + known[found[1]]) for piece, found in split.items() if len(found) == 2)
         return b"".join(map(known.__getitem__, pieces))
 
     return encoded
