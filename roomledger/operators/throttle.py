@@ -151,14 +151,8 @@ def _segments(prepared: DataFrame, max_window_us: int) -> DataFrame:
     return hits.join(segments, ["_ck", "_slot"]).drop("_slot")
 
 
-def throttle(hits: DataFrame, limits: Iterable[Limit], with_time: bool = False) -> DataFrame:
-    """Replay ``hits`` (``event_id``, ``client``, ``route``, ``ts``) through ``limits``.
-
-    Returns one row per hit: ``event_id``, ``client``, ``admitted``, ``rejected_by`` (the
-    rule id, NULL for built-in rules) and ``retry_after_s``, both NULL when admitted;
-    with ``with_time`` also the hit's ``ts``.
-    """
-    plan = RulePlan(limits)
+def runs_of_hits(hits: DataFrame, plan: RulePlan) -> DataFrame:
+    """``hits`` with time in microseconds and ``_segment``: what tells a client's runs of hits apart."""
     prepared = hits.select(
         F.col("event_id").cast("long").alias("event_id"),
         F.col("client").cast("string").alias("client"),
@@ -169,13 +163,25 @@ def throttle(hits: DataFrame, limits: Iterable[Limit], with_time: bool = False)
     prepared = prepared.withColumn("_ck", F.struct(F.col("client").isNull().alias("n"), F.coalesce("client", F.lit(""))))
     max_window_us = plan.max_window_seconds * MICROS
     if max_window_us > 0:
-        prepared = _segments(prepared, max_window_us)
-    else:
-        prepared = prepared.withColumn("_segment", F.lit(0).cast("long"))
-    ordered = prepared.repartition("_ck", "_segment").sortWithinPartitions("_ck", "_segment", "_ts", "event_id")
-    decided = ordered.select("event_id", "client", "route", "_ts", "_segment").mapInPandas(
-        _fold_partition(plan), DECISION_SCHEMA
-    )
+        return _segments(prepared, max_window_us)
+    return prepared.withColumn("_segment", F.lit(0).cast("long"))
+
+
+def decide_runs(runs: DataFrame, plan: RulePlan) -> DataFrame:
+    """Decisions on every hit, each run folded in one task."""
+    ordered = runs.repartition("client", "_segment").sortWithinPartitions("client", "_segment", "_ts", "event_id")
+    return ordered.select("event_id", "client", "route", "_ts", "_segment").mapInPandas(_fold_partition(plan), DECISION_SCHEMA)
+
+
+def throttle(hits: DataFrame, limits: Iterable[Limit], with_time: bool = False) -> DataFrame:
+    """Replay ``hits`` (``event_id``, ``client``, ``route``, ``ts``) through ``limits``.
+
+    Returns one row per hit: ``event_id``, ``client``, ``admitted``, ``rejected_by`` (the
+    rule id, NULL for built-in rules) and ``retry_after_s``, both NULL when admitted;
+    with ``with_time`` also the hit's ``ts``.
+    """
+    plan = RulePlan(limits)
+    decided = decide_runs(runs_of_hits(hits, plan), plan)
     cols = ["event_id", "client", "admitted", "rejected_by", "retry_after_s"]
     if with_time:
         return decided.select(*cols, F.timestamp_micros("_ts").alias("ts"))

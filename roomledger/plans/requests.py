@@ -13,11 +13,12 @@ from roomledger.functions.requests import client_key
 from roomledger.operators import limits as lim
 from roomledger.operators import request_audit
 from roomledger.operators.throttle import throttle
+from roomledger.operators.throttle_pieces import throttle_in_pieces
 from roomledger.sources.readers import new_output_dir, read_table
 
 
-def hits_with_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    hits = read_table(spark, data_dir, "hits")
+def hits_with_clients(spark: SparkSession, data_dir: str, table: str = "hits") -> DataFrame:
+    hits = read_table(spark, data_dir, table)
     return hits.withColumn("client", client_key(F.col("forwarded_for"), F.col("peer_host")))
 
 
@@ -77,6 +78,15 @@ def throttle_rejections_by_client(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def throttle_hot_client_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gateway's log, in which one client sends a third of all requests, replayed through the configured rules.
+
+    The number of pieces that busy clients were divided into, and the largest, are written to the log.
+    """
+    hits = hits_with_clients(spark, data_dir, "gateway_hits")
+    return throttle_in_pieces(hits, configured_limits(spark, data_dir)).decisions
+
+
 def report_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parameter problems of every logged report request."""
     return request_audit.audit_requests(read_table(spark, data_dir, "hits"))

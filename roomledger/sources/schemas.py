@@ -63,6 +63,8 @@ HITS = T.StructType(
     ]
 )
 
+GATEWAY_HITS = T.StructType([HITS[name] for name in ("event_id", "ts", "route", "forwarded_for", "peer_host")])
+
 LIMIT_RULES = T.StructType(
     [
         T.StructField("rule_id", T.LongType()),
@@ -87,5 +89,6 @@ TABLES = {
     "guest_dump": GUEST_DUMP,
     "service_lines": SERVICE_LINES,
     "hits": HITS,
+    "gateway_hits": GATEWAY_HITS,
     "limit_rules": LIMIT_RULES,
 }
