@@ -29,6 +29,7 @@ from roomledger.functions.columns import (
 )
 from roomledger.operators.periods import (
     DateField,
+    MonthWindow,
     Period,
     in_period,
     month_spine,
@@ -221,6 +222,37 @@ def monthly_kpis(
     )
 
 
+def measures_by_month(bookings: DataFrame, services: DataFrame) -> DataFrame:
+    """Base measures of every month with rows, for each date field: ``date_field`` and the monthly columns.
+
+    Both facts are read once, whatever the number of windows that are folded from the result.
+    """
+    months = [F.struct(F.lit(f.value).alias("date_field"), month_start(F.col(f.column)).alias("month")) for f in DateField]
+    b = bookings.select(F.explode(F.array(*months)).alias("_m"), *_booking_rows(bookings, REPEAT_TIERS))
+    month = month_start(F.col("consumption_date"))
+    by_service = [F.struct(F.lit(f.value).alias("date_field"), month.alias("month")) for f in DateField]
+    s = services.select(F.explode(F.array(*by_service)).alias("_m"), *_service_rows())
+    rows = b.unionByName(s).where(F.col("_m.month").isNotNull())
+    return rows.groupBy("_m.date_field", "_m.month").agg(*_base_measures()).select("date_field", *MONTHLY_COLUMNS)
+
+
+def answers_for_windows(measures: DataFrame, windows: DataFrame) -> DataFrame:
+    """Monthly values and the period value of every KPI in each of many month windows.
+
+    ``windows`` has ``range``, ``date_field`` and ``as_of_month``. Returns these with ``metric``, ``month``,
+    ``value`` and ``aggregate`` (the value over the window), for every month of the window.
+    """
+    keys = ("range", "date_field", "as_of_month")
+    this_year = F.col("range") == F.lit(MonthWindow.this_year.value)
+    first = F.when(this_year, F.trunc("as_of_month", "year")).otherwise(F.add_months("as_of_month", -11))
+    months = windows.select(*keys, F.explode(F.sequence(first, F.col("as_of_month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    filled = months.join(measures, ["date_field", "month"], "left").select(
+        *keys, "month", *[F.coalesce(F.col(c), F.lit(0)).cast(measures.schema[c].dataType).alias(c) for c in MONTHLY_COLUMNS if c != "month"]
+    )
+    aggregate = period_aggregate(filled, keys=keys).withColumnRenamed("value", "aggregate")
+    return metric_series(filled, keys=keys).join(aggregate, [*keys, "metric"])
+
+
 def monthly_kpis_full_history(
     bookings: DataFrame,
     services: DataFrame,
@@ -241,23 +273,23 @@ def monthly_kpis_full_history(
     return monthly_kpis_over(bookings, services, spine, None, field, tiers)
 
 
-def monthly_points(monthly: DataFrame) -> DataFrame:
-    """The nine KPIs of each month as columns (month plus nine)."""
-    return monthly.select(F.col("month"), *_kpis_from_measures()).select(
-        "month", *[F.col(m).cast("double").alias(m) for m in METRICS]
+def monthly_points(monthly: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The nine KPIs of each month as columns (``keys``, month plus nine)."""
+    return monthly.select(*keys, F.col("month"), *_kpis_from_measures()).select(
+        *keys, "month", *[F.col(m).cast("double").alias(m) for m in METRICS]
     )
 
 
-def metric_series(monthly: DataFrame, metrics: tuple[str, ...] = METRICS) -> DataFrame:
-    """Long rows ``(month, metric, value)``: each KPI month by month."""
-    points = monthly_points(monthly)
-    return points.unpivot("month", list(metrics), "metric", "value").select(
-        "month", "metric", F.col("value").cast("double").alias("value")
+def metric_series(monthly: DataFrame, metrics: tuple[str, ...] = METRICS, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Long rows ``(keys, month, metric, value)``: each KPI month by month."""
+    points = monthly_points(monthly, keys)
+    return points.unpivot([*keys, "month"], list(metrics), "metric", "value").select(
+        *keys, "month", "metric", F.col("value").cast("double").alias("value")
     )
 
 
-def period_aggregate_wide(monthly: DataFrame) -> DataFrame:
-    """Fold monthly rows into one value per KPI, one row with nine columns.
+def period_aggregate_wide(monthly: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Fold monthly rows into one value per KPI, one row (for each of ``keys``) with nine columns.
 
     Sums for revenue and bookings; over months with bookings, ratios of sums, the
     booking-weighted stay and the extremes; over months with positive revenue only,
@@ -266,7 +298,7 @@ def period_aggregate_wide(monthly: DataFrame) -> DataFrame:
     has_bookings = F.col("bookings_count") > 0
     positive = F.col("revenue") > 0
     n = F.sum(F.when(has_bookings, F.col("bookings_count")))
-    return monthly.agg(
+    return monthly.groupBy(*keys).agg(
         _zero(F.sum("revenue")).cast("double").alias("revenue"),
         share(F.sum(F.when(has_bookings, F.col("revenue"))), n).alias("avg_check"),
         _zero(F.sum("bookings_count")).cast("double").alias("bookings_count"),
@@ -285,9 +317,9 @@ def period_aggregate_wide(monthly: DataFrame) -> DataFrame:
     )
 
 
-def period_aggregate(monthly: DataFrame, metrics: tuple[str, ...] = METRICS) -> DataFrame:
-    """Rows ``(metric, value)``: the period fold of each KPI."""
-    return period_aggregate_wide(monthly).unpivot([], list(metrics), "metric", "value")
+def period_aggregate(monthly: DataFrame, metrics: tuple[str, ...] = METRICS, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Rows ``(keys, metric, value)``: the period fold of each KPI."""
+    return period_aggregate_wide(monthly, keys).unpivot(list(keys), list(metrics), "metric", "value")
 
 
 def series_with_total(series: DataFrame, aggregate: DataFrame, keys: tuple[str, ...] = ("metric",)) -> DataFrame:

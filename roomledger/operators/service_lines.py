@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.columns import category_key
-from roomledger.operators.periods import Period, in_period
 
 _LINE_COLUMNS = (
     "booking_id",
@@ -42,18 +41,6 @@ def current_service_lines(lines: DataFrame, with_versions: bool = True) -> DataF
     return out.select(*cols)
 
 
-def lines_touching(lines: DataFrame, period: Period) -> DataFrame:
-    """All versions of the lines that have any version consumed in ``period``.
-
-    A line whose current version lies in the period is always among them, so a report on the
-    period compares versions of these lines only. The bounds reach the scan that finds them.
-    """
-    if period.is_open:
-        return lines
-    within = lines.where(in_period(F.col("consumed_at"), period, timestamp=True)).select("line_id")
-    return lines.join(within, "line_id", "left_semi")
-
-
 def latest_columns(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """``line_id`` and the given columns of each line's current version.
 

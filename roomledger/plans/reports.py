@@ -3,7 +3,7 @@
 Each job takes ``(spark, data_dir)``, reads ``guests`` and ``service_lines`` with
 their declared schemas and answers one report with the dashboard's parameters: the
 first half of 2025 for range reports, 2025-10-15 as "today" for month windows.
-Service revenue always comes from the current version of each service line.
+Service revenue comes from the daily service table, which counts the current version of each line.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.operators import kpi_ranges, kpis, service_links, services
+from roomledger.operators import kpi_ranges, kpis, request_answers, service_links, services
 from roomledger.operators.periods import (
     DateField,
     MonthWindow,
@@ -21,10 +21,10 @@ from roomledger.operators.periods import (
     current_month,
     month_window,
     previous_month,
-    window_period,
 )
-from roomledger.operators.service_lines import current_service_facts, latest_columns, lines_touching
+from roomledger.operators.service_lines import latest_columns
 from roomledger.sources import conform
+from roomledger.sources.daily_services import daily_services
 from roomledger.sources.readers import read_table
 
 FIRST_HALF_2025 = Period(dt.date(2025, 1, 1), dt.date(2025, 6, 30))
@@ -36,15 +36,9 @@ def load_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "guests")
 
 
-def load_services(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
-    """Current service lines as (consumption_date, service_type, total_amount).
-
-    With a ``period``, every line consumed in it is there, and few others.
-
-    Reports aggregate these directly; the stored daily table has the same columns and
-    gives the same answers, so a deployment points the reports at that table instead.
-    """
-    return current_service_facts(lines_touching(read_table(spark, data_dir, "service_lines"), period.normalized()))
+def load_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service revenue by day and category, from the stored daily table."""
+    return daily_services(spark, data_dir)
 
 
 def summary_job(
@@ -55,7 +49,7 @@ def summary_job(
 ) -> DataFrame:
     """The nine KPIs for ``period``, taking the bounds and the date field as arguments."""
     return kpis.kpi_summary(
-        load_bookings(spark, data_dir), load_services(spark, data_dir, period), period, date_field
+        load_bookings(spark, data_dir), load_services(spark, data_dir), period, date_field
     )
 
 
@@ -112,8 +106,7 @@ def monthly_job(
 ) -> DataFrame:
     """Base measures per month of a named window, gaps filled with zeros."""
     first, last = month_window(window, as_of)
-    lines = load_services(spark, data_dir, window_period(first, last))
-    return kpis.monthly_kpis(spark, load_bookings(spark, data_dir), lines, first, last, date_field)
+    return kpis.monthly_kpis(spark, load_bookings(spark, data_dir), load_services(spark, data_dir), first, last, date_field)
 
 
 def monthly_kpis_this_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +160,7 @@ def series_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_job(spark: SparkSession, data_dir: str, period: Period, page: int, page_size: int) -> DataFrame:
-    return services.service_ranking(load_services(spark, data_dir, period), period, page, page_size)
+    return services.service_ranking(load_services(spark, data_dir), period, page, page_size)
 
 
 def service_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +184,7 @@ def service_ranking_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_ranking_by_month(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """The ranking of each month of ``year`` that has lines."""
     period = Period(dt.date(year, 1, 1), dt.date(year, 12, 31))
-    return services.service_ranking_by_month(load_services(spark, data_dir, period), period)
+    return services.service_ranking_by_month(load_services(spark, data_dir), period)
 
 
 def series_job(
@@ -202,7 +195,7 @@ def series_job(
     as_of: dt.date = AS_OF,
 ) -> DataFrame:
     first, last = month_window(window, as_of)
-    return services.service_series(spark, load_services(spark, data_dir, window_period(first, last)), service_type, first, last)
+    return services.service_series(spark, load_services(spark, data_dir), service_type, first, last)
 
 
 def service_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +213,7 @@ def service_series_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_series_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = month_window(MonthWindow.last_12_months, AS_OF)
-    return services.service_series_all_categories(load_services(spark, data_dir, window_period(first, last)), first, last)
+    return services.service_series_all_categories(load_services(spark, data_dir), first, last)
 
 
 def service_series_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,11 +231,17 @@ def kpi_for_logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_ranges.kpis_for_logged_requests(hits, load_bookings(spark, data_dir), load_services(spark, data_dir))
 
 
+def kpi_for_logged_monthly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly series and period value of every valid logged monthly request, from its query string."""
+    measures = kpis.measures_by_month(load_bookings(spark, data_dir), load_services(spark, data_dir))
+    return request_answers.monthly_answers_for_requests(read_table(spark, data_dir, "hits"), measures)
+
+
 def kpi_summary_with_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs for the first half of 2025 over both property systems' bookings."""
     dump = conform.conform_guest_dump(read_table(spark, data_dir, "guest_dump"))
     both = load_bookings(spark, data_dir).select(*BOOKING_COLUMNS).unionByName(dump.select(*BOOKING_COLUMNS))
-    return kpis.kpi_summary(both, load_services(spark, data_dir, FIRST_HALF_2025), FIRST_HALF_2025)
+    return kpis.kpi_summary(both, load_services(spark, data_dir), FIRST_HALF_2025)
 
 
 def service_links_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,11 @@ def work_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def has_work_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared folder for :func:`work_dir`."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/roomledger/{label}-{uuid.uuid4().hex}"
