@@ -56,7 +56,7 @@ def service_lines_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_rollup(spark: SparkSession, lines: DataFrame) -> DataFrame:
     store = service_store.ServiceStore(new_output_dir(spark, "service_store"))
-    service_store.write_daily_services(spark, lines, store)
+    service_store.apply_lines(spark, lines, store)
     return service_store.read_daily_services(spark, store)
 
 

@@ -1,6 +1,7 @@
 """Current lines, the daily table and its refresh, batch and streaming."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -136,3 +137,32 @@ def test_stream_restart_does_not_double_count(spark, scratch):
     )
     q.awaitTermination()
     assert _rows(read_daily_services(spark, store)) == _expected(spark)
+
+
+def test_changes_and_compaction(spark, scratch):
+    store = ServiceStore(f"{scratch}/store")
+    early, late = _split(spark)
+    for batch in (early, late, late):
+        apply_lines(spark, batch, store)
+    changes = store_mod.read_changes(spark, store)
+    assert changes.select("version").distinct().count() == 2  # applying a batch again changes nothing
+    summed = changes.groupBy("consumption_date", "service_type").agg(F.sum("total_amount"), F.sum("line_count").alias("n")).where("n > 0")
+    expected = [(day, kind, total or Decimal("0.00"), n) for day, kind, total, n in _expected(spark)]
+    assert _rows(summed) == sorted(expected, key=repr)
+    small = store_mod.compact(spark, store, f"{scratch}/small")
+    assert _rows(read_daily_services(spark, small)) == _expected(spark)
+    assert _rows(read_current_lines(spark, small)) == _rows(read_current_lines(spark, store))
+    versions = [sum(name.startswith("version=") for name in os.listdir(s.path("daily_services"))) for s in (store, small)]
+    assert versions == [2, 1]
+    apply_lines(spark, _lines(spark, [_line(8, T(2025, 6, 1, 9), "Massage", None, T(2025, 8, 1))]), small)
+    assert _rows(read_daily_services(spark, small)) == sorted([*_expected(spark), (dt.date(2025, 6, 1), "Massage", None, 1)], key=repr)
+
+
+def test_a_read_skips_the_files_of_old_versions(spark, scratch):
+    store = ServiceStore(scratch)
+    for amount in range(3):
+        apply_lines(spark, _lines(spark, [_line(1, T(2025, 6, 1, 10), "Spa", str(amount), T(2025, 7, 1 + amount))]), store)
+    plan = read_daily_services(spark, store)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "daily_services" in line]
+    assert scans and all("PartitionFilters: [isnotnull(version" in scan and "version#" in scan for scan in scans), plan
+    assert [r["total_amount"] for r in read_daily_services(spark, store).collect()] == [Decimal("2.00")]
