@@ -13,6 +13,7 @@ import json
 import os
 import posixpath
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,12 +25,14 @@ from pyspark.sql import functions as F
 
 from roomledger.functions.tasks import ship_with_tasks
 from roomledger.llm.tables import stored
-from roomledger.llm.worker import kept_by_worker
+from roomledger.llm.worker import blocks, kept_by_worker, sizes_of
 
 MAGIC = b"TOKSHRD1"
 #: Pieces of text that a worker notes before it forgets those that it has not met since it last did so.
 #: Forgetting costs time only.
 REMEMBERED = 300_000
+#: Bytes of text encoded at a time (a longer text goes by itself).
+TEXT_AT_A_TIME = 1_000_000
 #: Bits of each level of the hash for each key that reaches it.
 BITS_PER_KEY = 2
 
@@ -120,8 +123,8 @@ class Shard:
         return np.where(known, self.first[slots] if len(self.first) else -1, -1)
 
 
-def word_encoder(tokenizer_json: str, width: int) -> Callable[[str | None], bytes]:
-    """Encodes a text as ids of ``width`` bytes with a tokenizer that drops white space and case.
+def word_encoder(tokenizer_json: str, width: int) -> Callable[[list[str | None]], list[bytes]]:
+    """Encodes texts as ids of ``width`` bytes with a tokenizer that drops white space and case.
 
     Such a tokenizer treats what white space separates independently of case, so
     each different piece is encoded once and remembered; a mark behind a word is encoded by itself.
@@ -134,6 +137,7 @@ def word_encoder(tokenizer_json: str, width: int) -> Callable[[str | None], byte
     tokenizer.encode_special_tokens = True
     known: dict[str, bytes] = {"": b""}
     older: dict[str, bytes] = {}
+    kind = {2: "H", 4: "I"}[width]
 
     def parts(piece: str) -> tuple[str, ...]:
         # In lower case, some letters end with a mark, which a full stop or comma would join.
@@ -143,20 +147,22 @@ def word_encoder(tokenizer_json: str, width: int) -> Callable[[str | None], byte
         # The tokenizer composes letters with their marks before it drops case, so only ASCII can go first.
         return word.lower() if word.isascii() else word
 
-    def encoded(text: str | None) -> bytes:
+    def cut(text: str | None) -> list[str]:
+        return plain((text or "").encode("utf-8", "replace").decode("utf-8")).replace("\n", " ").split(" ")
+
+    def encoded(texts: list[str | None]) -> list[bytes]:
         nonlocal known, older
-        text = plain((text or "").encode("utf-8", "replace").decode("utf-8"))
-        pieces = text.replace("\n", " ").split(" ")
         if len(known) > REMEMBERED:
             known, older = {"": b""}, known
-        if new := set(pieces).difference(known):
-            known.update((piece, older[piece]) for piece in new if piece in older)
-            split = {piece: parts(piece) for piece in new.difference(known)}
-            words = list({word for found in split.values() for word in found}.difference(known))
-            for word, found in zip(words, tokenizer.encode_batch_fast(list(map(plain, words)), add_special_tokens=False)):
-                known[word] = np.array(found.ids, f"<u{width}").tobytes()
-            known.update((piece, known[found[0]] + known[found[1]]) for piece, found in split.items() if len(found) == 2)
-        return b"".join(map(known.__getitem__, pieces))
+        cuts = list(map(cut, texts))
+        new = set().union(*cuts).difference(known)
+        known.update((piece, older[piece]) for piece in new if piece in older)
+        split = {piece: parts(piece) for piece in new.difference(known)}
+        words = list({word for found in split.values() for word in found}.difference(known))
+        for word, found in zip(words, tokenizer.encode_batch_fast(list(map(plain, words)), add_special_tokens=False)):
+            known[word] = array(kind, found.ids).tobytes()
+        known.update((piece, known[found[0]] + known[found[1]]) for piece, found in split.items() if len(found) == 2)
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in cuts]
 
     return encoded
 
@@ -175,7 +181,8 @@ def write(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, key: s
         keys, ids = [], []
         for batch in batches:
             keys.append(batch[key].to_numpy())
-            ids += [encode(x.as_py()) + end for x in batch[text]]
+            for k, n in blocks(sizes_of(batch[text]), TEXT_AT_A_TIME):
+                ids += [x + end for x in encode(batch[text].slice(k, n).to_pylist())]
         if not ids:
             return
         number = TaskContext.get().partitionId()

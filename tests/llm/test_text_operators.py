@@ -173,9 +173,9 @@ def test_word_encoder_equals_the_tokenizer():
     plain, encode, draw = Tokenizer.from_str(tokenizer), token_files.word_encoder(tokenizer, 2), np.random.default_rng(3)
     plain.encode_special_tokens = True
     letters = list("TYWJHtywjhAB éÉİıßΣσς.,'\n1") + [chr(mark) for mark in (0x331, 0x308, 0x30A, 0x30C)]
-    for _ in range(5000):
-        text = "".join(draw.choice(letters, draw.integers(1, 25)))
-        assert np.frombuffer(encode(text), "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids
+    texts = ["".join(draw.choice(letters, draw.integers(1, 25))) for _ in range(5000)]
+    for text, ids in zip(texts, encode(texts)):
+        assert np.frombuffer(ids, "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_round_trip(spark, scratch):
