@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.columns import (
@@ -21,6 +21,7 @@ from roomledger.functions.columns import (
     share,
 )
 from roomledger.operators.periods import Period, in_period, month_spine, window_period
+from roomledger.operators.ranking import ranked
 
 MAX_PAGE_SIZE = 200
 
@@ -40,17 +41,9 @@ def category_totals(services: DataFrame, default: str = DEFAULT_CATEGORY) -> Dat
     )
 
 
-def _ranked(totals: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    order = Window.partitionBy(*by).orderBy(F.col("_total").desc(), F.col("_key").asc())
-    whole = Window.partitionBy(*by)
-    return totals.select(
-        *by,
-        "_key",
-        "_total",
-        F.row_number().over(order).cast("long").alias("rank"),
-        F.count(F.lit(1)).over(whole).cast("long").alias("total_items"),
-        F.sum("_total").over(whole).alias("_overall"),
-    )
+def _order() -> list[Column]:
+    """Revenue descending, ties by raw text in code-point order."""
+    return [F.col("_total").desc(), F.col("_key").asc()]
 
 
 def service_ranking(
@@ -66,16 +59,18 @@ def service_ranking(
     ``rank`` orders by revenue descending, ties by raw text in code-point order. Shares
     are of the grand total of all categories, which stands on every row with the
     number of categories. The totals row (``is_summary``) is present even for an empty
-    period or a page past the end. One row per category reaches the ranking window,
-    so it stays small however many lines there are.
+    period or a page past the end. Only the categories up to the end of the page are brought together.
     """
     check_page(page, page_size)
     period = period.normalized(strict)
     offset = (page - 1) * page_size
     chosen = services.where(in_period(F.col("consumption_date"), period, timestamp=False))
     totals = category_totals(chosen, default)
-    ranked = _ranked(totals)
-    rows = ranked.where((F.col("rank") > offset) & (F.col("rank") <= offset + page_size)).select(
+    overall = totals.agg(F.count("*").alias("total_items"), F.sum("_total").alias("_overall"))
+    first = totals.orderBy(*_order()).limit(offset + page_size)
+    numbered = first.withColumn("rank", F.row_number().over(Window.orderBy(*_order())).cast("long"))
+    # The overall totals are a single row.
+    rows = numbered.where(F.col("rank") > offset).join(F.broadcast(overall)).select(
         "rank",
         category_label(F.col("_key"), default).alias("service_type"),
         F.col("_total").cast("double").alias("total_amount"),
@@ -102,7 +97,7 @@ def service_ranking(
 def service_ranking_full(services: DataFrame, period: Period = Period(), default: str = DEFAULT_CATEGORY) -> DataFrame:
     """Every category ranked, no paging and no totals row."""
     chosen = services.where(in_period(F.col("consumption_date"), period.normalized(), timestamp=False))
-    return _ranked(category_totals(chosen, default)).select(
+    return ranked(category_totals(chosen, default), _order(), "_total").select(
         "rank",
         category_label(F.col("_key"), default).alias("service_type"),
         F.col("_total").cast("double").alias("total_amount"),
@@ -120,7 +115,7 @@ def service_ranking_by_month(services: DataFrame, period: Period, default: str =
         month_start(F.col("consumption_date")).alias("month"),
         category_key(F.col("service_type"), default).alias("_key"),
     ).agg(F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(38,2)").alias("_total"))
-    return _ranked(totals, by=("month",)).select(
+    return ranked(totals, _order(), "_total", by=("month",)).select(
         "month",
         "rank",
         category_label(F.col("_key"), default).alias("service_type"),

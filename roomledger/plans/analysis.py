@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.operators import request_audit, service_analysis, stays
+from roomledger.operators import guest_value, request_audit, service_analysis, service_history, stays
 from roomledger.operators.service_lines import latest_columns
-from roomledger.sources.readers import read_table
+from roomledger.sources.readers import new_output_dir, read_table
 
 
 def nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +33,14 @@ def service_revenue_restated(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date ranges of logged report requests that the dashboard's own form would not send."""
     return request_audit.check_date_ranges(read_table(spark, data_dir, "hits"))
+
+
+def guest_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every guest by the revenue of all their bookings, with the share that the best guests bring."""
+    lines = latest_columns(read_table(spark, data_dir, "service_lines"), ("booking_id", "total_amount"))
+    return guest_value.guest_value_ranking(read_table(spark, data_dir, "guests"), lines)
+
+
+def service_rollup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's load changed in the daily service table, stored so that later loads can be added."""
+    return service_history.add_changes(spark, read_table(spark, data_dir, "service_lines"), new_output_dir(spark, "rollup_changes"))

@@ -81,3 +81,32 @@ SELECT event_id, route, date_from, date_to, CASE
     WHEN date_from > date_to THEN 'reversed' END AS problem
 FROM parsed
 """
+
+# Every guest by revenue; services count through the current lines of their bookings.
+GUEST_VALUE_RANKING = """WITH c AS (
+  SELECT booking_id, total_amount FROM service_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC) = 1
+),
+s AS (SELECT booking_id, SUM(total_amount) AS amount FROM c WHERE booking_id IS NOT NULL GROUP BY 1),
+g AS (
+  SELECT guest_id, COUNT(*) AS bookings, CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(28,2)) AS revenue,
+         CAST(COALESCE(SUM(s.amount), 0) AS DECIMAL(28,2)) AS services_amount
+  FROM guests LEFT JOIN s USING (booking_id) WHERE guest_id IS NOT NULL GROUP BY 1
+)
+SELECT row_number() OVER o AS rank, guest_id, bookings, revenue, services_amount,
+       COALESCE(CAST(SUM(revenue) OVER (ORDER BY revenue DESC, guest_id ROWS UNBOUNDED PRECEDING) AS DOUBLE) / NULLIF(CAST(SUM(revenue) OVER () AS DOUBLE), 0), 0) AS cumulative_share
+FROM g WINDOW o AS (ORDER BY revenue DESC, guest_id)"""
+
+# Each line counts from the day it was loaded until the day that its next version was.
+SERVICE_ROLLUP_CHANGES = """WITH v AS (
+  SELECT line_id, CAST(loaded_at AS DATE) AS load_day, CAST(consumed_at AS DATE) AS consumption_date, service_type, total_amount,
+         lead(CAST(loaded_at AS DATE)) OVER (PARTITION BY line_id ORDER BY loaded_at) AS next_day
+  FROM (SELECT DISTINCT * FROM service_lines)
+),
+k AS (SELECT * FROM v WHERE next_day IS NULL OR next_day > load_day),
+e AS (
+  SELECT load_day, consumption_date, service_type, COALESCE(total_amount, 0) AS amount, 1 AS n FROM k
+  UNION ALL
+  SELECT next_day, consumption_date, service_type, -COALESCE(total_amount, 0), -1 FROM k WHERE next_day IS NOT NULL
+)
+SELECT load_day, consumption_date, service_type, CAST(SUM(amount) AS DECIMAL(28,2)) AS amount_change, CAST(SUM(n) AS BIGINT) AS line_change
+FROM e GROUP BY 1, 2, 3 HAVING SUM(amount) <> 0 OR SUM(n) <> 0"""

@@ -54,6 +54,8 @@ CASES = [
     (analysis.service_pairs, analysis_sql.SERVICE_PAIRS),
     (analysis.service_revenue_restated, analysis_sql.SERVICE_REVENUE_RESTATED),
     (analysis.date_range_check, analysis_sql.DATE_RANGE_CHECK),
+    (analysis.guest_value_ranking, analysis_sql.GUEST_VALUE_RANKING),
+    (analysis.service_rollup_changes, analysis_sql.SERVICE_ROLLUP_CHANGES),
 ]
 
 # Jobs that write many day partitions: checked on the small odd tables only.
