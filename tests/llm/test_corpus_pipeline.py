@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roomledger.llm import byte_bpe
@@ -25,6 +26,7 @@ def test_each_stage_takes_effect(spark, scratch):
         table.write.parquet(os.path.join(scratch, f"{name}.parquet"))
 
     found = corpus_pipeline.run(spark, scratch).collect()
+    _other_columns_stay(spark, tables["documents"], scratch)
     vocabulary = {rank: token for token, rank in byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")).items()}
     left = {r["doc_id"]: b"".join(map(vocabulary.__getitem__, r["token_ids"])).decode() for r in found}
     clean = {k for k in range(240) if k % 3}
@@ -33,3 +35,16 @@ def test_each_stage_takes_effect(spark, scratch):
     assert left[301] == f"{texts[2]}  and {texts[4]}"
     assert left[302] == f"{texts[5]} {texts[7]} [email]"
     assert (left[None], left[303]) == ("a text without a key", "")
+
+
+#: Names that the stages use for columns of their own.
+CLASHING = ["toxicity", "toxic_passages", "fingerprint", "component", "_hash", "key", "n_words", "hit_spans", "hit_items", "text_hash", "proposed", "spans", "strict_spans", "other_columns", "a.b"]
+
+
+def _other_columns_stay(spark, documents, folder):
+    docs = documents.where("doc_id IN (1, 2, 4, 301, 302)").select("doc_id", *[F.concat(F.lit(c), "doc_id").alias(c) for c in CLASHING], "text")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns, name
+        rows = kept.collect()
+        assert len(rows) == 5 and all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in CLASHING), name
