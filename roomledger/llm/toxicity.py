@@ -66,22 +66,24 @@ def maximal_segments(scored: list[tuple[int, float]], other: float) -> list[tupl
 
     ``scored`` has position and score of each positive word; every other word scores ``other``.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before it, total after it
+    # First and last word, total before and after it, and the nearest segment to the left that begins at a lower total.
+    found: list[tuple[int, int, float, float, int]] = []
     total, after = 0.0, 0
     for at, score in scored:
         total += other * (at - after)
         first, before, total, after = at, total, total + score, at + 1
+        k = len(found) - 1
         while True:
-            # The nearest segment to the left that begins at a lower total.
-            k = len(found) - 1
+            # Segments between one and the one it names begin no lower than it, so they are passed over.
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
-            first, before = found[k][0], found[k][2]
+            first, before, link = found[k][0], found[k][2], found[k][4]
             del found[k:]
-        found.append((first, at, before, total))
-    return [(first, last, high - low) for first, last, low, high in found]
+            k = link
+        found.append((first, at, before, total, k))
+    return [(first, last, high - low) for first, last, low, high, _ in found]
 
 
 class Scorer:

@@ -244,3 +244,26 @@ def test_language_on_held_out_documents(spark, sf001):
     assert right > 0.9
     odd = language.predict(_docs(spark, [None, "", "123"]), language.Network()).collect()
     assert {(r["lang_pred"], r["lang_score"]) for r in odd} == {("und", 0.0)}
+
+
+def _best_segments(scores, start, end):
+    """The best segment between two words, and those on either side of it."""
+    totals = np.concatenate([[0], np.cumsum(scores[start:end])])
+    spans = [(totals[b] - totals[a], a, b) for a in range(end - start) for b in range(a + 1, end - start + 1)]
+    score, a, b = max(spans, default=(0, 0, 0))
+    if score <= 0:
+        return []
+    here = (start + a, start + b - 1, score)
+    return [*_best_segments(scores, start, start + a), here, *_best_segments(scores, start + b, end)]
+
+
+def test_maximal_segments_equal_repeated_search():
+    draw = np.random.default_rng(9)
+    for _ in range(200):
+        scores = np.where(draw.random(30) < 0.4, draw.random(30) * 2, -0.5)
+        scored = [(k, float(x)) for k, x in enumerate(scores) if x > 0]
+        found, expected = toxicity.maximal_segments(scored, -0.5), _best_segments(scores, 0, 30)
+        assert [x[:2] for x in found] == [x[:2] for x in expected]
+        assert np.allclose([x[2] for x in found], [x[2] for x in expected])
+    # Segments that each begin lower than the one before, and can't be joined.
+    assert len(toxicity.maximal_segments([(3 * k, 0.6) for k in range(300_000)], -0.5)) == 300_000
