@@ -2,8 +2,8 @@
 
 Each micro-batch of newly loaded line versions is applied with the same refresh as the
 batch job (:func:`roomledger.sources.service_store.apply_lines`): the current-lines
-table is the per-line state, the latest ``loaded_at`` wins, and only the touched day
-partitions of both tables are rewritten. The refresh is idempotent, so a micro-batch
+table is the per-line state, the latest ``loaded_at`` wins, and only the days whose totals
+change are written again. The refresh is idempotent, so a micro-batch
 replayed after a restart changes nothing: progress lives in the stream checkpoint and
 no line is counted twice.
 """
