@@ -17,9 +17,8 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +27,8 @@ from roomledger.llm.worker import map_column
 
 #: Bytes that separate words: ASCII other than digits and small letters.
 SEPARATORS = re.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: A word before A to Z are put in lower case, as a pattern for SQL functions.
+WORD_IN_TEXT = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 #: Consecutive words that make a phrase.
 WINDOW = 10
 #: Every so many positions of a text, the index keeps where its suffix stands.
@@ -252,14 +252,22 @@ def contamination(
     return result
 
 
-def _outside(text: str, spans: list[tuple[int, int]]) -> str:
+def _outside(text: Column, spans: Column) -> Column:
     """A text without spans of words and the separators within them."""
-    raw, kept, at = text.encode("utf-8", "replace"), [], 0
-    words = [m.span() for m in WORD.finditer(raw.lower())]
-    for start, end in spans:
-        kept.append(raw[at : words[start][0]])
-        at = words[end - 1][1]
-    return b"".join([*kept, raw[at:]]).decode("utf-8")
+    words = F.regexp_extract_all(text, F.lit(WORD_IN_TEXT), F.lit(0))
+    parts = F.struct(F.split(text, WORD_IN_TEXT, -1).alias("gaps"), words.alias("words"))
+
+    def joined(parts: Column) -> Column:
+        # What is kept runs from the end of one span to the start of the next, with the gaps at both ends.
+        starts = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.size(parts["words"])))
+        ends = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
+        part = lambda name, end, start: F.slice(parts[name], end + 1, start - end)
+        pairs = lambda end, start: F.zip_with(part("gaps", end, start), part("words", end, start), lambda gap, word: F.concat(gap, word))
+        kept = lambda end, start: F.concat(F.array_join(pairs(end, start), ""), F.get(parts["gaps"], start))
+        return F.array_join(F.zip_with(ends, starts, kept), "")
+
+    # The array of one element has the text split only once.
+    return F.get(F.transform(F.array(parts), joined), F.lit(0))
 
 
 def without_passages(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
@@ -267,15 +275,11 @@ def without_passages(docs: DataFrame, items: DataFrame, text: str = "text") -> D
 
     Rows that had no words before stay as they are.
     """
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([_outside(x, [(s["start"], s["end"]) for s in found]) if len(found) else x for x, found in zip(texts, spans)])
-
     found = contamination(docs.select(*docs.columns, F.col(text).alias("_given")), items, "_given")
     hit = F.aggregate("hit_spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
     left = found.where((F.col("n_words") == 0) | (hit < F.col("n_words")))
-    return left.withColumn(text, F.when(F.size("hit_spans") > 0, cut(text, "hit_spans")).otherwise(F.col(text))).select(docs.columns)
+    clean = F.when(F.size("hit_spans") > 0, _outside(F.col(text), F.col("hit_spans"))).otherwise(F.col(text))
+    return left.withColumn(text, clean).select(docs.columns)
 
 
 ship_with_tasks(__name__)

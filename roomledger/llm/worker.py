@@ -63,6 +63,7 @@ def map_column(
                 part = batch.slice(k, n)
                 kept = {name: part[name] for name in part.schema.names if name not in made}
                 yield pa.RecordBatch.from_pydict(kept | compute(part[column]))
+        pa.default_memory_pool().release_unused()  # the worker may wait long for its next task
 
     return df.mapInArrow(mapped, schema)
 

@@ -1,6 +1,7 @@
 """Text operators against brute force, round trips and held-out labels; all texts are made up."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -112,6 +113,26 @@ def test_benchmark_passages_are_cut_in_one_or_more_passes(spark, monkeypatch):
         assert left == {0: "Before  w25 w26 w27 w28 w29, after.", 2: None, 3: "clean"}
 
 
+def test_passages_at_any_place_are_cut_out(spark):
+    passages = ["zażółć 𝒳 gęślą jaźń", "one", "Ünder the 漢字 bridge 7"]
+    items = spark.createDataFrame(enumerate(passages), "item_id long, text string")
+    draw = random.Random(3)
+    texts, expected = [], []
+    for _ in range(300):
+        parts = [(draw.choice(["kept", "ÉTÉ", "𝒴9", *passages]), draw.choice([" ", ", ", " \n", "--"])) for _ in range(draw.randrange(1, 9))]
+        texts.append("(" + "".join(a + b for a, b in parts))
+        # Separators between neighbouring passages go with them.
+        left = "("
+        for k, (word, gap) in enumerate(parts):
+            cut = word in passages
+            inside = cut and k + 1 < len(parts) and parts[k + 1][0] in passages
+            left += ("" if cut else word) + ("" if inside else gap)
+        expected.append(left if any(w not in passages for w, _ in parts) else None)
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in fm_index.without_passages(docs, items).collect()}
+    assert [left.get(k) for k in range(len(texts))] == expected
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(7)
     vectors = draw.integers(-5, 6, (1500, 6)).astype(float)
