@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.operators import guest_value, request_audit, service_analysis, service_history, stays
+from roomledger.operators import forecast, guest_value, request_audit, service_analysis, service_history, stays
 from roomledger.operators.service_lines import latest_columns
 from roomledger.sources.readers import new_output_dir, read_table
 
@@ -44,3 +47,18 @@ def guest_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_rollup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's load changed in the daily service table, stored so that later loads can be added."""
     return service_history.add_changes(spark, read_table(spark, data_dir, "service_lines"), new_output_dir(spark, "rollup_changes"))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 7, 1), days: int = 184) -> DataFrame:
+    """Booking revenue of each of ``days`` days from ``as_of`` on, beside last year's and what really came.
+
+    The fitted model and the forecasts are stored; the log has their place and both total errors.
+    """
+    bookings = read_table(spark, data_dir, "guests")
+    stored = new_output_dir(spark, "revenue_forecast")
+    forecast.fit(bookings, as_of).write.parquet(f"{stored}/model")
+    forecast.forecast(bookings, spark.read.parquet(f"{stored}/model"), as_of, days).write.parquet(f"{stored}/days")
+    found = spark.read.parquet(f"{stored}/days")
+    errors = forecast.total_errors(found).first()
+    logging.getLogger(__name__).info("%s: total error %.2f, of last year's figures %.2f", stored, *errors)
+    return found
