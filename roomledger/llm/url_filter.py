@@ -5,7 +5,8 @@ its subdomains. A URL's keys are its host and parent domains, each with every pa
 as long as some rule's. The cascade tells which keys are rules: its first filter holds the rules,
 the next one the other keys of the corpus that the first lets pass, the next the rules that this
 one lets pass, and so on until nothing passes wrongly. It is built over all keys of the corpus, so
-for these the answer is exact, and no URL is joined with the rules.
+for these the answer is exact. Only keys that the first filter lets pass are compared with the rules.
+Of two fitting rules of equal length, the one with the longer host counts.
 
 Only SQL functions run over the URLs. A null URL, or one without ``://``, has an empty host and path.
 """
@@ -82,8 +83,14 @@ class Cascade:
 def build(listed: DataFrame, universe: DataFrame) -> Cascade:
     """A cascade exact for every ``key`` of ``universe`` (all keys of the corpus) and of ``listed``."""
     cascade = Cascade()
-    held = stored(listed.select("key").distinct(), "listed-keys")
-    other = stored(universe.select("key").distinct().join(held, "key", "left_anti"), "other-keys")
+    listed = stored(listed.select("key").distinct(), "listed-keys")
+    count = listed.count()
+    if not count:
+        return cascade
+    cascade.add(listed, count)
+    # Only the few keys that the first filter lets pass meet the list.
+    passing = universe.select("key").where(cascade.passes(F.col("key"), 0)).distinct()
+    held, other = stored(passing.join(listed, "key", "left_anti"), "passing-keys"), listed
     while count := held.count():
         cascade.add(held, count)
         wrong = stored(other.where(cascade.passes(F.col("key"), len(cascade.levels) - 1)), "passing-keys")

@@ -188,6 +188,22 @@ def test_url_rules(spark):
     ]
 
 
+def test_url_rules_equal_brute_force(spark):
+    draw = random.Random(5)
+    host = lambda: ".".join(draw.choice("abc") for _ in range(draw.randrange(1, 4)))
+    path = lambda: "/" + "".join(draw.choice("xy/") for _ in range(draw.randrange(4)))
+    block, allow = [[host() + path() for _ in range(12)] for _ in range(2)]
+    allow = [rule for rule in allow if rule not in block]
+    places = [(host(), path()) for _ in range(600)]
+    pages = spark.createDataFrame([(k, f"http://{h}{p}?q") for k, (h, p) in enumerate(places)], "page_id long, url string")
+    judged = url_filter.judge(pages, block, allow).orderBy("page_id").collect()
+    for (host_, path_), row in zip(places, judged):
+        parted = [(rule[: rule.index("/")], rule[rule.index("/") :], rule) for rule in block + allow]
+        fitting = [(len(rule), len(h), rule) for h, p, rule in parted if ("." + host_).endswith("." + h) and path_.startswith(p)]
+        expected = max(fitting)[2] if fitting else None
+        assert (row["rule"], row["verdict"]) == (expected, "block" if expected in block else "allow")
+
+
 def test_word_encoder_equals_the_tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as given:
         tokenizer = given.read()
