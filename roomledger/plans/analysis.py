@@ -7,8 +7,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.operators import forecast, guest_value, request_audit, service_analysis, service_history, stays
+from roomledger.operators import forecast, guest_value, logins, request_audit, service_analysis, service_history, stays
 from roomledger.operators.service_lines import latest_columns
+from roomledger.plans.requests import hits_with_clients
 from roomledger.sources.readers import new_output_dir, read_table
 
 
@@ -62,3 +63,8 @@ def revenue_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.dat
     errors = forecast.total_errors(found).first()
     logging.getLogger(__name__).info("%s: total error %.2f, of last year's figures %.2f", stored, *errors)
     return found
+
+
+def requests_without_login(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest login of each logged report request's client, and whether its token was still live."""
+    return logins.latest_logins(hits_with_clients(spark, data_dir))

@@ -1,5 +1,9 @@
 """DuckDB reference SQL of the analyses, over views named after the tables."""
 
+from __future__ import annotations
+
+from roomledger.plans.tables_sql import CLIENT_KEYS
+
 NIGHTLY_OCCUPANCY = """
 SELECT night::DATE AS night, count(*) AS occupied_rooms, sum(part) AS room_revenue, sum(part) / count(*) AS average_rate
 FROM (
@@ -110,3 +114,14 @@ e AS (
 )
 SELECT load_day, consumption_date, service_type, CAST(SUM(amount) AS DECIMAL(28,2)) AS amount_change, CAST(SUM(n) AS BIGINT) AS line_change
 FROM e GROUP BY 1, 2, 3 HAVING SUM(amount) <> 0 OR SUM(n) <> 0"""
+
+REQUESTS_WITHOUT_LOGIN = f"""
+WITH placed AS (
+    SELECT event_id, client, route, ts,
+        max(CASE WHEN route = '/api/auth/login' AND ts IS NOT NULL THEN {{'ts': ts, 'id': event_id}} END) OVER (
+            PARTITION BY client ORDER BY ts NULLS FIRST, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS login
+    FROM hits JOIN (SELECT DISTINCT * FROM ({CLIENT_KEYS})) USING (event_id)
+)
+SELECT event_id, client, login.id AS login_id, coalesce(floor(epoch(ts)) - floor(epoch(login.ts)) < 3600, false) AS token_live
+FROM placed WHERE route IN ('/api/metrics', '/api/metrics/monthly', '/api/services', '/api/services/monthly')
+"""

@@ -56,6 +56,7 @@ CASES = [
     (analysis.date_range_check, analysis_sql.DATE_RANGE_CHECK),
     (analysis.guest_value_ranking, analysis_sql.GUEST_VALUE_RANKING),
     (analysis.service_rollup_changes, analysis_sql.SERVICE_ROLLUP_CHANGES),
+    (analysis.requests_without_login, analysis_sql.REQUESTS_WITHOUT_LOGIN),
 ]
 
 # Jobs that write many day partitions: checked on the small odd tables only.
