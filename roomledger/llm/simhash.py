@@ -155,7 +155,8 @@ def links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     difference = F.col("a").bitwiseXOR(F.col("b"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(difference) <= distance)
     near &= F.shiftright("key", 40) == _kind(difference)  # else a pair turns up under each kind
-    return rows.join(rows.withColumnRenamed("a", "b"), "key").where(near).select("a", "b").distinct()
+    # The keys of a small file of fingerprints take a hundred times its size, which is what a broadcast would be chosen by.
+    return rows.hint("merge").join(rows.withColumnRenamed("a", "b").hint("merge"), "key").where(near).select("a", "b").distinct()
 
 
 def _classes(rows: DataFrame, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:

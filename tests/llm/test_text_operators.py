@@ -80,6 +80,14 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert simhash.keep_first(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_search_keys_of_fingerprints_are_not_broadcast(spark, capsys):
+    prints = spark.createDataFrame([(0,), (1,), (2**40 - 1,)], "fingerprint long")
+    found = simhash.links(prints)
+    assert [tuple(r) for r in found.collect()] == [(0, 1)]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {tuple(r) for r in components(links, "a", "b").collect()}
