@@ -46,13 +46,10 @@ def latest_columns(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
     Only ``line_id``, ``loaded_at`` and ``columns`` are scanned.
     """
-    latest = F.max_by(F.struct(*columns), F.col("loaded_at")).alias("_v")
-    return (
-        lines.select("line_id", "loaded_at", *columns)
-        .groupBy("line_id")
-        .agg(latest)
-        .select("line_id", *[F.col(f"_v.{c}").alias(c) for c in columns])
-    )
+    # Every column comes from the same row, since all are chosen by the same times. Numbers and times
+    # kept apart, and not in a struct, are aggregated by hash, without sorting the versions first.
+    latest = [F.max_by(c, "loaded_at").alias(c) for c in columns]
+    return lines.select("line_id", "loaded_at", *columns).groupBy("line_id").agg(*latest)
 
 
 def current_service_facts(lines: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ Each current service line either names a booking that exists (linked), names no
 (orphan, to be chased at the source). Per consumption month the report gives the revenue
 and line count of each kind and the number of distinct bookings with services.
 
-Walk-in lines never take part in the join: NULL keys are split off first and unioned
-back, so the 12% or so of lines without a booking do not pile up in one join task. The
-join itself is a left semi join on ``booking_id`` against the booking keys only.
+Lines are first added up by month and booking, so that the walk-in lines (12% or so, all with
+a NULL key) are one row a month when they meet the bookings. That join is by merge: the booking
+keys grow with the table and would not fit every task's memory as a broadcast.
 """
 
 from __future__ import annotations
@@ -25,28 +25,32 @@ def service_links_by_month(current_lines: DataFrame, bookings: DataFrame) -> Dat
     per line, current version); ``bookings`` has ``booking_id``. Lines without a
     consumption time are left out.
     """
-    lines = current_lines.where(F.col("consumed_at").isNotNull()).select(
-        month_start(F.col("consumed_at")).alias("month"), "booking_id", "total_amount"
-    )
-    walk_in = lines.where(F.col("booking_id").isNull()).withColumn("kind", F.lit("walk_in"))
-    keyed = lines.where(F.col("booking_id").isNotNull())
-    known = bookings.select("booking_id").where(F.col("booking_id").isNotNull())
-    linked = keyed.join(known, "booking_id", "left_semi").withColumn("kind", F.lit("linked"))
-    orphan = keyed.join(known, "booking_id", "left_anti").withColumn("kind", F.lit("orphan"))
-    tagged = linked.unionByName(orphan).unionByName(walk_in)
     amount = F.coalesce(F.col("total_amount"), F.lit(0)).cast("decimal(38,2)")
+    by_booking = (
+        current_lines.where(F.col("consumed_at").isNotNull())
+        .groupBy(month_start(F.col("consumed_at")).alias("month"), "booking_id")
+        .agg(F.sum(amount).alias("amount"), F.count(F.lit(1)).alias("lines"))
+    )
+    known = bookings.select("booking_id").distinct().withColumn("known", F.lit(True))
+    tagged = by_booking.join(known.hint("merge"), "booking_id", "left").withColumn(
+        "kind",
+        F.when(F.col("booking_id").isNull(), "walk_in").when(F.col("known"), "linked").otherwise("orphan"),
+    )
+
+    def total(name: str, column: str):
+        return F.sum(F.when(F.col("kind") == F.lit(name), F.col(column)))
 
-    def kind(name: str):
-        return F.col("kind") == F.lit(name)
+    def lines(name: str):
+        return F.coalesce(total(name, "lines"), F.lit(0)).alias(f"{name}_lines")
 
     return tagged.groupBy("month").agg(
-        F.sum(F.when(kind("linked"), amount)).cast("double").alias("linked_amount"),
-        F.count_if(kind("linked")).alias("linked_lines"),
-        F.count_distinct(F.when(kind("linked"), F.col("booking_id"))).alias("linked_bookings"),
-        F.sum(F.when(kind("walk_in"), amount)).cast("double").alias("walk_in_amount"),
-        F.count_if(kind("walk_in")).alias("walk_in_lines"),
-        F.sum(F.when(kind("orphan"), amount)).cast("double").alias("orphan_amount"),
-        F.count_if(kind("orphan")).alias("orphan_lines"),
+        total("linked", "amount").cast("double").alias("linked_amount"),
+        lines("linked"),
+        F.count_if(F.col("kind") == F.lit("linked")).alias("linked_bookings"),
+        total("walk_in", "amount").cast("double").alias("walk_in_amount"),
+        lines("walk_in"),
+        total("orphan", "amount").cast("double").alias("orphan_amount"),
+        lines("orphan"),
     ).select(
         "month",
         F.coalesce("linked_amount", F.lit(0.0)).alias("linked_amount"),
