@@ -7,6 +7,8 @@ returns the resulting table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ from roomledger.sources.readers import new_output_dir, read_table
 from roomledger.sources.service_store import ServiceStore, read_daily_services
 from roomledger.streaming import service_rollup
 from roomledger.streaming import throttle_stream as throttle_stream_job
-from roomledger.streaming.staging import write_ordered_chunks
+from roomledger.streaming.staging import ordered_parts
 
-# Number of successive feed files a replay stages (one micro-batch each).
+# Number of successive parts of a feed that a replay stages (one micro-batch each).
 FEED_CHUNKS = 6
 # A request received more than this long after it happened is late.
 LATENESS_SECONDS = 600
@@ -39,14 +41,17 @@ def service_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def staged_hits(spark: SparkSession, data_dir: str, feed: str, lateness_seconds: int, max_window: int) -> None:
-    """Stage the request log as a feed ordered by arrival, ended by a heartbeat row.
+def staged_hits(spark: SparkSession, data_dir: str, feed: str, lateness_seconds: int, max_window: int) -> Iterator[None]:
+    """Stage the request log part by part in order of arrival, ended by a heartbeat row.
 
-    The heartbeat (no client, no event) is received late enough after the last request
-    to move the watermark past every request, so the replay decides all of them.
+    Stops after each part, for the stream to read it. The heartbeat (no client, no event) is
+    received late enough after the last request to move the watermark past every request, so the
+    replay decides all of them.
     """
     hits = hits_with_clients(spark, data_dir).select("event_id", "client", "route", "ts", "received_at")
-    write_ordered_chunks(hits, "received_at", feed, FEED_CHUNKS)
+    for part in ordered_parts(hits, "received_at", FEED_CHUNKS):
+        part.write.mode("append").parquet(feed)
+        yield
     end = F.max("received_at") + F.make_interval(secs=F.lit(lateness_seconds + max_window + 5))
     heartbeat = hits.agg(end.alias("received_at")).select(
         F.lit(None).cast("long").alias("event_id"),
@@ -56,6 +61,7 @@ def staged_hits(spark: SparkSession, data_dir: str, feed: str, lateness_seconds:
         "received_at",
     )
     heartbeat.write.mode("append").parquet(feed)
+    yield
 
 
 def throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +69,12 @@ def throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_output_dir(spark, "throttle_stream")
     feed = f"{root}/feed"
     max_window = max(x.window_seconds for x in lim.BUILT_IN_LIMITS)
-    staged_hits(spark, data_dir, feed, LATENESS_SECONDS, max_window)
-    schema = spark.read.parquet(feed).schema
-    requests = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed)
-    decisions, late = throttle_stream_job.start_throttle_stream(
-        requests, lim.BUILT_IN_LIMITS, LATENESS_SECONDS, f"{root}/decisions", f"{root}/late", f"{root}/checkpoint"
-    )
-    decisions.awaitTermination()
-    late.awaitTermination()
+    for _ in staged_hits(spark, data_dir, feed, LATENESS_SECONDS, max_window):
+        # Each start goes on from the checkpoint and takes the new part as one micro-batch.
+        requests = spark.readStream.schema(spark.read.parquet(feed).schema).parquet(feed)
+        decisions, late = throttle_stream_job.start_throttle_stream(
+            requests, lim.BUILT_IN_LIMITS, LATENESS_SECONDS, f"{root}/decisions", f"{root}/late", f"{root}/checkpoint"
+        )
+        decisions.awaitTermination()
+        late.awaitTermination()
     return spark.read.parquet(f"{root}/decisions").select("event_id", "client", "admitted", "retry_after_s")

@@ -1,39 +1,29 @@
-"""Replaying a table as a stream: write it as files ordered by an event column.
+"""Replaying a table as a stream: its rows in parts that follow each other in an event column.
 
-A file stream source reads files in the order they were written. A table is split into
-chunks by value ranges of the ordering column (a value never spans two chunks) and the
-chunks are written one after another, so a stream over the folder sees the rows in that
-column's order, a few chunks per micro-batch.
+A stream that has read one part before the next is written sees the rows in that column's
+order, one micro-batch a part. Within a part the order is open, so all tasks can write it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_ordered_chunks(df: DataFrame, order_column: str, path: str, chunks: int) -> int:
-    """Write ``df`` into ``path`` as ``chunks`` successive appends ordered by ``order_column``.
+def ordered_parts(df: DataFrame, order_column: str, parts: int) -> Iterator[DataFrame]:
+    """The rows of ``df`` in up to ``parts`` successive ranges of ``order_column``.
 
-    Chunk bounds are approximate quantiles of the column (a handful of values brought to
-    the driver). Rows whose ordering value is NULL go into the last chunk. Returns the
-    number of non-empty chunks written.
+    Bounds are approximate quantiles of the column (a handful of values brought to
+    the driver); a value never spans two parts. Rows whose ordering value is NULL are in the last.
     """
     col = F.col(order_column)
-    probs = [i / chunks for i in range(1, chunks)]
+    probs = [i / parts for i in range(1, parts)]
     cuts = df.select(F.percentile_approx(col, probs, 10_000).alias("q")).first()["q"] or []
-    bounds = sorted(set(cuts))
-    edges = [None, *bounds, None]
-    written = 0
+    edges = [None, *sorted(set(cuts)), None]
     for lo, hi in zip(edges[:-1], edges[1:]):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (col >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (col < F.lit(hi))
-        else:
-            cond = col.isNull() | cond
-        part = df.where(cond)
-        part.coalesce(1).sortWithinPartitions(order_column).write.mode("append").parquet(path)
-        written += 1
-    return written
+        yield df.where(cond & (col < F.lit(hi)) if hi is not None else col.isNull() | cond)

@@ -9,9 +9,10 @@ decides it, in event-time order:
   micro-batches). Once the watermark is at ``w``, every request not yet seen has
   ``received_at >= w`` and, if it is not late, ``ts >= w - lateness``; so buffered
   requests with ``ts`` below that horizon can be decided for good;
-- per client, ``applyInPandasWithState`` keeps the undecided requests and the live hits
-  of each rule bucket, decides what the horizon allows, and sets an event-time timeout
-  for the rest; a client whose hits have all expired is dropped from the state.
+- clients are dealt into groups by a hash, since a call of Python for each client would take
+  far longer than its few requests. Per group, ``applyInPandasWithState`` keeps the undecided
+  requests and each client's live hits of each rule bucket, decides what the horizon allows, and
+  sets an event-time timeout for the rest; a client whose hits have all expired is dropped from the state.
 
 Rows without a client act as heartbeats: they only move the watermark, which lets a
 replay of a finished feed decide its last requests.
@@ -47,9 +48,11 @@ OUTPUT_SCHEMA = T.StructType(
 
 STATE_SCHEMA = T.StructType(
     [
+        T.StructField("pending_client", T.ArrayType(T.StringType())),
         T.StructField("pending_id", T.ArrayType(T.LongType())),
         T.StructField("pending_ts", T.ArrayType(T.LongType())),
         T.StructField("pending_route", T.ArrayType(T.StringType())),
+        T.StructField("bucket_client", T.ArrayType(T.StringType())),
         T.StructField("bucket_scope", T.ArrayType(T.StringType())),
         T.StructField("bucket_hits", T.ArrayType(T.LongType())),
         T.StructField("bucket_window", T.ArrayType(T.LongType())),
@@ -57,85 +60,68 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
+# Groups that the clients are dealt into. A checkpoint holds for one number only.
+CLIENT_GROUPS = 512
+# The group of rows without a client.
+HEARTBEATS = -1
 WATERMARK_DELAY = "1 second"
 _DELAY_MICROS = MICROS
 
 
-def _load(state) -> tuple[list, list, list, dict]:
+def _load(state) -> tuple[list[tuple], dict[str, dict]]:
+    """Undecided requests (time, id, client, route), and the live hits of each client by rule bucket."""
     if not state.exists:
-        return [], [], [], {}
-    (ids, stamps, routes, scopes, hits, windows, logs) = state.get
-    buckets = {
-        (s, int(n), int(w)): deque((int(x) for x in log), maxlen=int(n))
-        for s, n, w, log in zip(scopes, hits, windows, logs)
-    }
-    return list(ids), list(stamps), list(routes), buckets
-
-
-def _save(state, ids, stamps, routes, buckets) -> None:
-    keys = list(buckets)
-    state.update(
-        (
-            [int(x) for x in ids],
-            [int(x) for x in stamps],
-            list(routes),
-            [k[0] for k in keys],
-            [k[1] for k in keys],
-            [k[2] for k in keys],
-            [list(buckets[k]) for k in keys],
-        )
-    )
+        return [], {}
+    (clients, ids, stamps, routes, owners, scopes, hits, windows, logs) = state.get
+    recorded: dict[str, dict] = {}
+    for owner, s, n, w, log in zip(owners, scopes, hits, windows, logs):
+        recorded.setdefault(owner, {})[s, int(n), int(w)] = deque(log, maxlen=int(n))
+    return list(zip(stamps, ids, clients, routes)), recorded
+
+
+def _save(state, pending: list[tuple], live: list[tuple]) -> None:
+    stamps, ids, clients, routes = map(list, zip(*pending)) if pending else ([], [], [], [])
+    owners, buckets, logs = map(list, zip(*live)) if live else ([], [], [])
+    scopes, hits, windows = map(list, zip(*buckets)) if buckets else ([], [], [])
+    state.update((clients, ids, stamps, routes, owners, scopes, hits, windows, list(map(list, logs))))
 
 
 def _step(plan: RulePlan, lateness_us: int):
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        client = key[0]
-        if client is None:
+        if key[0] == HEARTBEATS:
             for _ in batches:
                 pass
             return
-        ids, stamps, routes, buckets = _load(state)
+        pending, recorded = _load(state)
         for pdf in batches:
-            ids.extend(int(x) for x in pdf["event_id"])
-            stamps.extend(int(x) for x in pdf["_ts"])
-            routes.extend(pdf["route"])
-        horizon = state.getCurrentWatermarkMs() * 1000 - lateness_us
-        ready = sorted((i for i in range(len(ids)) if stamps[i] < horizon), key=lambda i: (stamps[i], ids[i]))
-        out = {"event_id": [], "admitted": [], "rejected_by": [], "retry_after_s": []}
-        for i in ready:
-            admitted, rule_id, retry = decide(buckets, plan, stamps[i], routes[i])
-            out["event_id"].append(ids[i])
-            out["admitted"].append(admitted)
-            out["rejected_by"].append(rule_id)
-            out["retry_after_s"].append(retry)
-        done = set(ready)
-        keep = [i for i in range(len(ids)) if i not in done]
-        ids = [ids[i] for i in keep]
-        stamps = [stamps[i] for i in keep]
-        routes = [routes[i] for i in keep]
+            ids, stamps = map(int, pdf["event_id"].tolist()), map(int, pdf["_ts"].tolist())
+            pending.extend(zip(stamps, ids, pdf["client"].tolist(), pdf["route"].tolist()))
         watermark_ms = state.getCurrentWatermarkMs()
-        if ids:
-            due = (min(stamps) + lateness_us + _DELAY_MICROS) // 1000 + 1
-        else:
-            # Live hits matter until they expire; after that the client's state goes.
-            ends = [log[-1] + w * MICROS for (_, _, w), log in buckets.items() if log]
-            last = max(ends) if ends else None
-            due = None if last is None or last <= horizon else (last + lateness_us + _DELAY_MICROS) // 1000 + 1
-        if due is None:
-            if state.exists:
-                state.remove()
-        else:
-            _save(state, ids, stamps, routes, buckets)
-            state.setTimeoutTimestamp(max(due, watermark_ms + 1))
-        if out["event_id"]:
-            n = len(out["event_id"])
+        horizon = watermark_ms * 1000 - lateness_us
+        ready = sorted((x for x in pending if x[0] < horizon), key=lambda x: x[:2])
+        pending = [x for x in pending if x[0] >= horizon]
+        decided = [decide(recorded.setdefault(client, {}), plan, ts, route) for ts, _, client, route in ready]
+        # Live hits matter until they expire; after that they go, and with the last of them the client.
+        live = [
+            (client, bucket, log)
+            for client, buckets in recorded.items()
+            for bucket, log in buckets.items()
+            if log and log[-1] + bucket[2] * MICROS > horizon
+        ]
+        if pending or live:
+            _save(state, pending, live)
+            due = min([x[0] for x in pending] + [log[-1] + bucket[2] * MICROS for _, bucket, log in live])
+            state.setTimeoutTimestamp(max((due + lateness_us + _DELAY_MICROS) // 1000 + 1, watermark_ms + 1))
+        elif state.exists:
+            state.remove()
+        if ready:
             yield pd.DataFrame(
                 {
-                    "event_id": pd.array(out["event_id"], dtype="Int64"),
-                    "client": [client] * n,
-                    "admitted": out["admitted"],
-                    "rejected_by": pd.array(out["rejected_by"], dtype="Int64"),
-                    "retry_after_s": pd.array(out["retry_after_s"], dtype="Int64"),
+                    "event_id": pd.array([x[1] for x in ready], dtype="Int64"),
+                    "client": [x[2] for x in ready],
+                    "admitted": [x[0] for x in decided],
+                    "rejected_by": pd.array([x[1] for x in decided], dtype="Int64"),
+                    "retry_after_s": pd.array([x[2] for x in decided], dtype="Int64"),
                 }
             )
 
@@ -154,10 +140,11 @@ def throttle_decisions(requests: DataFrame, limits: Iterable[Limit], lateness_se
     """Streaming decisions for on-time requests (``event_id``, ``client``, ``route``,
     ``ts``, ``received_at``); one output row per request once the watermark passes it."""
     plan = RulePlan(limits)
+    group = F.when(F.col("client").isNull(), HEARTBEATS).otherwise(F.pmod(F.xxhash64("client"), F.lit(CLIENT_GROUPS)))
     prepared = requests.select(
-        "event_id", "client", "route", F.unix_micros("ts").alias("_ts"), "received_at"
+        "event_id", "client", "route", F.unix_micros("ts").alias("_ts"), "received_at", group.alias("client_group")
     ).withWatermark("received_at", WATERMARK_DELAY)
-    return prepared.groupBy("client").applyInPandasWithState(
+    return prepared.groupBy("client_group").applyInPandasWithState(
         _step(plan, lateness_seconds * MICROS),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,

@@ -9,6 +9,7 @@ from roomledger.operators.periods import DateField, Period
 from roomledger.operators.throttle import throttle
 from roomledger.plans import exports, reports
 from roomledger.streaming import throttle_stream
+from roomledger.streaming.staging import ordered_parts
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2025, 5, 1, tzinfo=UTC)
@@ -78,6 +79,29 @@ def test_stream_restart_gives_the_same_result(spark, scratch):
     assert got == expected
 
 
+def test_stream_keeps_state_for_groups_of_clients(spark, scratch):
+    rows = [(i, f"c{i}", "/api/metrics", BASE, BASE) for i in range(900)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/feed")
+    stream = spark.readStream.schema(SCHEMA).parquet(f"{scratch}/feed")
+    query, late = throttle_stream.start_throttle_stream(
+        stream, BUILT_IN_LIMITS, 600, f"{scratch}/decisions", f"{scratch}/late", f"{scratch}/checkpoint"
+    )
+    query.awaitTermination()
+    late.awaitTermination()
+    kept = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+    assert 0 < kept <= throttle_stream.CLIENT_GROUPS
+
+
+def test_parts_of_a_feed_follow_each_other_and_keep_their_partitions(spark):
+    given = spark.range(1000).repartition(4).selectExpr("id", "IF(id = 7, NULL, id div 10) AS at")
+    parts = list(ordered_parts(given, "at", 5))
+    values = [[r["at"] for r in part.collect()] for part in parts]
+    assert sum(map(len, values)) == 1000 and None in values[-1]
+    ends = [(min(v), max(v)) for v in ([x for x in part if x is not None] for part in values)]
+    assert len(ends) == 5 and all(a[1] < b[0] for a, b in zip(ends, ends[1:]))
+    assert all(part.rdd.getNumPartitions() == 4 for part in parts)
+
+
 def test_kpi_document_echoes_parameters(spark, sf001):
     doc = json.loads(exports.report_json_kpi(spark, sf001).first()["report"])
     row = reports.kpi_summary(spark, sf001).first().asDict()
