@@ -30,7 +30,9 @@ from roomledger.llm.worker import blocks, kept_by_worker, sizes_of
 MAGIC = b"TOKSHRD1"
 #: Pieces of text that a worker notes before it forgets those that it has not met since it last did so.
 #: Forgetting costs time only.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+#: Words that one call of the tokenizer takes as a single text.
+WORDS_AT_A_TIME = 2_000
 #: Bytes of text encoded at a time (a longer text goes by itself).
 TEXT_AT_A_TIME = 1_000_000
 #: Bits of each level of the hash for each key that reaches it.
@@ -138,6 +140,7 @@ def word_encoder(tokenizer_json: str, width: int) -> Callable[[list[str | None]]
     known: dict[str, bytes] = {"": b""}
     older: dict[str, bytes] = {}
     kind = {2: "H", 4: "I"}[width]
+    stop = tokenizer.encode(".", add_special_tokens=False).ids
 
     def parts(piece: str) -> tuple[str, ...]:
         # In lower case, some letters end with a mark, which a full stop or comma would join.
@@ -150,6 +153,18 @@ def word_encoder(tokenizer_json: str, width: int) -> Callable[[list[str | None]]
     def cut(text: str | None) -> list[str]:
         return plain((text or "").encode("utf-8", "replace").decode("utf-8")).replace("\n", " ").split(" ")
 
+    def alone(words: list[str]) -> list[bytes]:
+        return [array(kind, found.ids).tobytes() for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def together(words: list[str]) -> list[bytes]:
+        """Ids of words without full stops, encoded as one text with full stops between them."""
+        ids = np.array(tokenizer.encode_batch_fast([" . ".join([*words, ""])], add_special_tokens=False)[0].ids, f"<u{width}")
+        ends = np.flatnonzero(ids == stop[0])
+        if len(ends) != len(words):  # the tokenizer makes a full stop of something else, too
+            return alone(words)
+        raw, ends = ids.tobytes(), (ends * width).tolist()
+        return [raw[start:end] for start, end in zip([0, *(end + width for end in ends)], ends)]
+
     def encoded(texts: list[str | None]) -> list[bytes]:
         nonlocal known, older
         if len(known) > REMEMBERED:
@@ -158,9 +173,13 @@ def word_encoder(tokenizer_json: str, width: int) -> Callable[[list[str | None]]
         new = set().union(*cuts).difference(known)
         known.update((piece, older[piece]) for piece in new if piece in older)
         split = {piece: parts(piece) for piece in new.difference(known)}
-        words = list({word for found in split.values() for word in found}.difference(known))
-        for word, found in zip(words, tokenizer.encode_batch_fast(list(map(plain, words)), add_special_tokens=False)):
-            known[word] = array(kind, found.ids).tobytes()
+        words = {word for found in split.values() for word in found}.difference(known)
+        joined = [word for word in words if "." not in word] if len(stop) == 1 else []
+        for k in range(0, len(joined), WORDS_AT_A_TIME):
+            part = joined[k : k + WORDS_AT_A_TIME]
+            known.update(zip(part, together(list(map(plain, part)))))
+        others = list(words.difference(joined))
+        known.update(zip(others, alone(list(map(plain, others)))))
         known.update((piece, known[found[0]] + known[found[1]]) for piece, found in split.items() if len(found) == 2)
         return [b"".join(map(known.__getitem__, pieces)) for pieces in cuts]
 

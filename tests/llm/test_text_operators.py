@@ -312,3 +312,25 @@ def test_maximal_segments_equal_repeated_search():
         assert np.allclose([x[2] for x in found], [x[2] for x in expected])
     # Segments that each begin lower than the one before, and can't be joined.
     assert len(toxicity.maximal_segments([(3 * k, 0.6) for k in range(300_000)], -0.5)) == 300_000
+
+
+def test_word_encoder_takes_new_words_together():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as given:
+        tokenizer = given.read()
+    plain, calls = Tokenizer.from_str(tokenizer), []
+
+    class Counted:
+        from_str = staticmethod(lambda text: Counted())
+        encode = plain.encode
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return plain.encode_batch_fast(texts, **options)
+
+    # Made up for the test: a full stop within words, and marks that begin a word.
+    text = "one two, three. a.b . .. \u0301x \u2024 \u2026 don't 12.5 \uff0e " + " ".join(f"w{k}x" for k in range(5000))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tokenizers.Tokenizer", Counted)
+        found = token_files.word_encoder(tokenizer, 2)([text])[0]
+    assert np.frombuffer(found, "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sum(calls) < 20
