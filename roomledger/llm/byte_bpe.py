@@ -39,31 +39,26 @@ TOKENS_AT_A_TIME = 500_000
 #: Longer words contract all places of their best pair in one step.
 LONG_WORD = 32
 
-#: ``id`` is a word's number (upper bits) and a byte's position in it (lower 20 bits). ``best``
+#: ``x`` packs a word's number with a byte's position in it (8 bits) and the token there (24 bits). ``best``
 #: packs the rank of a word's best pair with the positions of its two tokens.
 CONTRACT = """
-WITH RECURSIVE state(step, id, token) AS (
-    SELECT 0, (word::BIGINT << 20) | pos, token::BIGINT FROM word_bytes
+WITH RECURSIVE state(x, done) AS (
+    SELECT (word::BIGINT << 32) | (place::BIGINT << 24) | (token & 16777215), false FROM word_bytes
     UNION ALL
     (WITH pairs AS MATERIALIZED (
-        SELECT s.step, s.id, s.token, s.next_id, m.merged
-        FROM (
-            SELECT *, (token << 16) | lead(token) OVER o AS pair, lead(id) OVER o AS next_id
-            FROM state WINDOW o AS (ORDER BY id)
-        ) s LEFT JOIN merges m ON m.pair = s.pair AND s.next_id >> 20 = s.id >> 20
+        SELECT x, next_x, merged FROM (
+            SELECT x, next_x, CASE WHEN next_x >> 32 = x >> 32 THEN ((x & 16777215) << 24) | (next_x & 16777215) END AS pair
+            FROM (SELECT x, lead(x) OVER (ORDER BY x) AS next_x FROM state WHERE NOT done)
+        ) LEFT JOIN merges USING (pair)
     ), words AS (
-        SELECT id >> 20 AS word,
-            min((merged << 40) | ((id & 1048575) << 20) | (next_id & 1048575)) AS best
-        FROM pairs WHERE merged IS NOT NULL GROUP BY 1
+        SELECT x >> 32 AS word, min((merged << 16) | ((x >> 16) & 65280) | ((next_x >> 24) & 255)) AS best
+        FROM pairs GROUP BY 1
     )
-    SELECT step + 1, id, CASE WHEN id & 1048575 = (best >> 20) & 1048575 THEN merged ELSE token END
-    FROM pairs JOIN words ON word = id >> 20
-    WHERE id & 1048575 <> best & 1048575)
+    SELECT CASE WHEN (x >> 24) & 255 = (best >> 8) & 255 THEN ((x >> 24) << 24) | (best >> 16) ELSE x END, best IS NULL
+    FROM pairs JOIN words ON word = x >> 32
+    WHERE best IS NULL OR (x >> 24) & 255 <> best & 255)
 )
-SELECT word, list(token ORDER BY id) AS tokens
-FROM state JOIN (SELECT id >> 20 AS word, max(step) AS last FROM state GROUP BY 1)
-    ON word = id >> 20 AND last = step
-GROUP BY word
+SELECT x >> 32 AS word, x & 16777215 AS token FROM state WHERE done ORDER BY x
 """
 
 #: The same for long words, of which only the latest token of each position is kept (-1 if merged away).
@@ -72,10 +67,10 @@ GROUP BY word
 #: result, so a pair with a token made in this step never ranks before the step's own pair.
 CONTRACT_LONG = """
 WITH RECURSIVE state(id, token) USING KEY (id) AS (
-    SELECT (word::BIGINT << 32) | pos, token::BIGINT FROM word_bytes
+    SELECT (word::BIGINT << 32) | place, token::BIGINT FROM word_bytes
     UNION
     (WITH live AS (
-        SELECT id, lead(id) OVER o AS next_id, (token << 16) | lead(token) OVER o AS pair
+        SELECT id, lead(id) OVER o AS next_id, (token << 24) | lead(token) OVER o AS pair
         FROM recurring.state WHERE token >= 0 AND id >> 32 IN (SELECT id >> 32 FROM state)
         WINDOW o AS (PARTITION BY id >> 32 ORDER BY id)
     ), ranked AS (
@@ -91,7 +86,7 @@ WITH RECURSIVE state(id, token) USING KEY (id) AS (
     )
     SELECT id, merged FROM chosen UNION ALL SELECT next_id, -1 FROM chosen)
 )
-SELECT id >> 32 AS word, list(token ORDER BY id) AS tokens FROM state WHERE token >= 0 GROUP BY 1
+SELECT id >> 32 AS word, token FROM state WHERE token >= 0 ORDER BY id
 """
 
 #: The connection has one thread, so the aggregate takes the rows in the order of the subquery.
@@ -143,7 +138,7 @@ class Codec:
                 first, second = (self.ranks.get(part, last) for part in parts)
                 if max(first, second) >= rank:
                     raise ValueError(f"token {rank} is not a merge of earlier tokens")
-                pair.append(first << 16 | second)
+                pair.append(first << 24 | second)
                 merged.append(rank)
         return {"pair": pa.array(pair, pa.int64()), "merged": pa.array(merged, pa.int64())}
 
@@ -154,16 +149,15 @@ class Codec:
         byte_ids = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
         rows = {
             "word": np.repeat(np.arange(len(words)), sizes),
-            "pos": np.arange(1, sizes.sum() + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes),
+            "place": np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes),
             "token": byte_ids[np.frombuffer(b"".join(raw for _, raw in words), np.uint8)],
         }
         self.db.register("word_bytes", pa.table(rows))
         found = self.db.sql(query).to_arrow_table()
         self.db.unregister("word_bytes")
-        tokens = found["tokens"].combine_chunks()
-        ids, ends = tokens.flatten().to_numpy().astype("<i4").tobytes(), tokens.offsets.to_numpy() * 4
-        for k, start, end in zip(found["word"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
-            self.known[words[k][0]] = ids[start:end]
+        ids = found["token"].to_numpy().astype("<i4").tobytes()
+        ends = (np.cumsum(np.bincount(found["word"].to_numpy(), minlength=len(words))) * 4).tolist()
+        self.known.update((word, ids[start:end]) for (word, _), start, end in zip(words, [0, *ends], ends))
 
     def _learn(self, words: Iterable[str]) -> None:
         """Find the tokens of words that are not remembered yet."""
