@@ -16,16 +16,36 @@ from roomledger.functions.tasks import ship_with_tasks
 BLOCK_SIZE = 2_000_000
 
 
+def _kept() -> ModuleType:
+    """The worker's ``objects`` by key, and the keys ``used`` since its present task began."""
+    kept = sys.modules.setdefault("roomledger_kept_objects", ModuleType("roomledger_kept_objects"))
+    if not hasattr(kept, "objects"):
+        kept.objects, kept.used = {}, set()
+    return kept
+
+
 def kept_by_worker(key: str, make: Callable[[], object]):
     """The worker's object named ``key``, made on first use.
 
     Task code travels by value, so its own globals start afresh in every task; a module
-    entry of the worker process does not. Only for what can be made again at any time.
+    entry of the worker process does not. Only for what can be made again at any time: a task
+    of :func:`map_column` that does not use the object has the worker drop it.
     """
-    store = sys.modules.setdefault("roomledger_kept_objects", ModuleType("roomledger_kept_objects"))
-    if not hasattr(store, key):
-        setattr(store, key, make())
-    return getattr(store, key)
+    kept = _kept()
+    kept.used.add(key)
+    if key not in kept.objects:
+        kept.objects[key] = make()
+    return kept.objects[key]
+
+
+def started(start: Callable[[], object]):
+    """What ``start`` returns; the worker drops the objects of earlier tasks that ``start`` does not use."""
+    kept = _kept()
+    kept.used.clear()
+    made = start()
+    for key in kept.objects.keys() - kept.used:
+        del kept.objects[key]
+    return made
 
 
 def blocks(sizes: Iterable[int], most: int) -> Iterator[tuple[int, int]]:
@@ -56,7 +76,7 @@ def map_column(
     schema = T.StructType([f for f in df.schema if f.name not in made] + fields)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = start()
+        compute = started(start)
         for batch in batches:
             given = batch[column]
             for k, n in blocks(sizes_of(given), block):

@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roomledger.llm import ball_tree, byte_bpe, fm_index, hilbert, jobs, language, personal_data, simhash, token_files, toxicity, url_filter
+from roomledger.llm import ball_tree, byte_bpe, fm_index, hilbert, jobs, language, personal_data, simhash, token_files, toxicity, url_filter, worker
 from roomledger.llm.components import components
 
 TEXTS = [None, "", " ", "a  b \n c\n d", "hello hello world's 12 ñandú", "a" * 3000, "x y" * 500, "=" * 50 + " " * 9 + "z", "日本語テキスト"]
@@ -314,6 +314,13 @@ def test_maximal_segments_equal_repeated_search():
     assert len(toxicity.maximal_segments([(3 * k, 0.6) for k in range(300_000)], -0.5)) == 300_000
 
 
+def test_worker_drops_what_a_later_step_does_not_use():
+    made = []
+    start = lambda key: worker.started(lambda: worker.kept_by_worker(key, lambda: made.append(key) or key))
+    assert [start("encoder"), start("encoder"), worker.started(lambda: "other"), start("encoder")] == ["encoder", "encoder", "other", "encoder"]
+    assert made == ["encoder", "encoder"]
+
+
 def test_word_encoder_takes_new_words_together():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as given:
         tokenizer = given.read()
