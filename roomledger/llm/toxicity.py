@@ -3,6 +3,8 @@
 Learning counts in how many toxic and in how many clean texts each token occurs. A token is a
 word or one of its beginnings, so that inflected forms share their evidence. Its score is the
 lower confidence bound of the log-odds under a Dirichlet prior, and it counts if that is positive.
+Where toxic texts are mostly of one language or topic, its common words would score too. So a toxic text is
+then counted again for its strongest tokens only: what those explain is no evidence for the others.
 A word takes the highest score of its tokens; all other words have the same small negative score. A linear-time
 scan then finds every maximal segment of a text (Ruzzo and Tompa).
 
@@ -22,11 +24,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomledger.functions.tasks import ship_with_tasks
+from roomledger.llm.tables import stored
 from roomledger.llm.worker import map_column
 
 WORDS = re.compile(r"\w+")
@@ -36,6 +39,8 @@ BEGINNINGS = range(3, 9)
 PRIOR = 0.5
 #: Standard errors between the log-odds of a token and its score.
 SIGNIFICANT = 3.0
+#: Share of a toxic text's highest token score from which a token counts as a reason for the label.
+REASON = 0.5
 #: Share of toxic words that a toxic passage is taken to have; sets the score of other words.
 PASSAGE_DENSITY = 0.1
 #: Labelled texts that the model is fitted on at most, chosen by a hash of the text.
@@ -133,13 +138,19 @@ def _decay(share: float, score: float) -> float:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by Newton's method with a weak penalty on the slope."""
-    design, w = np.column_stack([np.ones(len(x)), x]), np.zeros(2)
+    """Intercept and slope by Newton's method with a weak penalty; steps that lead uphill are shortened."""
+    design, penalty, w = np.column_stack([np.ones(len(x)), x]), np.array([1e-3, 1e-2]), np.zeros(2)
+
+    def loss(w: np.ndarray) -> float:
+        return float(np.sum(np.logaddexp(0, design @ w) - y * (design @ w)) + penalty @ w**2 / 2)
+
     for _ in range(100):
-        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        gradient = design.T @ (p - y) + np.array([1e-3, 1e-2]) * w
-        step = np.linalg.solve((design.T * (p * (1 - p))) @ design + np.diag([1e-3, 1e-2]), gradient)
-        w -= np.clip(step, -2, 2)
+        p = np.exp(-np.logaddexp(0, -(design @ w)))
+        gradient = design.T @ (p - y) + penalty * w
+        step = np.linalg.solve((design.T * (p * (1 - p))) @ design + np.diag(penalty), gradient)
+        while np.abs(step).max() > 1e-8 and loss(w - step) > loss(w) - 1e-4 * gradient @ step:
+            step /= 2
+        w -= step
         if np.abs(step).max() < 1e-8:
             break
     return float(w[0]), float(w[1])
@@ -157,7 +168,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", rows: int
     if total > rows:
         share = int(rows / total * 2**32)
         known = known.where(F.pmod(F.xxhash64("key"), F.lit(2**32)) < share)
-    known = known.groupBy("key").agg(F.max("label").alias("label"), F.first("text").alias("text")).select("text", "label")
+    known = known.groupBy("key").agg(F.max("label").alias("label"), F.first("text").alias("text"))
+    known = stored(known.select("text", "label"), "labelled")  # read several times below
 
     def tokens(batches):
         for batch in batches:
@@ -173,9 +185,23 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", rows: int
     error = F.sqrt(1 / (F.col("toxic") + PRIOR) + 1 / (F.col("clean") + PRIOR))
     counted = known.mapInArrow(tokens, "token string, label int").groupBy("token")
     counted = counted.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    # Each significant token is in several texts of the bounded fitting set, which bounds them.
-    found = counted.select("token", (odds - SIGNIFICANT * error).alias("score")).where("score > 0")
-    model = ToxicityModel({r["token"]: r["score"] for r in found.collect()})
+
+    def significant(counted: DataFrame) -> list[Row]:
+        # Each such token is in several texts of the bounded fitting set, which bounds them.
+        return counted.withColumn("score", odds - SIGNIFICANT * error).where("score > 0").collect()
+
+    proposed = {r["token"]: (r["score"], r["clean"]) for r in significant(counted)}
+
+    def reasons(batches):
+        for batch in batches:
+            for text in batch["text"]:
+                own = {t for w in set(WORDS.findall(text.as_py().lower())) for t in tokens_of(w) if t in proposed}
+                least = REASON * max((proposed[t][0] for t in own), default=0.0)
+                found = [t for t in own if proposed[t][0] >= least]
+                yield pa.RecordBatch.from_pydict({"token": pa.array(found, pa.string()), "clean": pa.array([proposed[t][1] for t in found], pa.int64())})
+
+    explained = known.where("label = 1").mapInArrow(reasons, "token string, clean long").groupBy("token", "clean").agg(F.count("*").alias("toxic"))
+    model = ToxicityModel({r["token"]: r["score"] for r in significant(explained)})
 
     def start():
         scorer = Scorer(model)

@@ -274,6 +274,27 @@ def test_toxicity_learns_made_up_words(spark):
     assert scored[0]["toxic_passages"][0]["start"] == 6
 
 
+def test_words_of_the_language_of_toxic_texts_are_no_evidence(spark):
+    # Made up for the test: all toxic texts are in one of four languages, whose common words most of its clean texts share.
+    draw = np.random.default_rng(6)
+    texts = [" ".join(draw.choice([f"{language}word{k}" for k in range(60)], 80)) for _ in range(400) for language in ("kab", "lod", "mur", "nef")]
+    toxic = [int(k % 16 == 0) for k in range(len(texts))]
+    texts = [t + draw.choice([" zorgish grumf", " grumf blarg", " blarg zorgish"]) * y for t, y in zip(texts, toxic)]
+    model = toxicity.fit(spark.createDataFrame(list(zip(texts, toxic)), "text string, toxic int"))
+    assert {t[:3] for t in model.tokens} == {"zor", "gru", "bla"}
+    scored = toxicity.score(_docs(spark, texts), model).orderBy("doc_id").collect()
+    assert [int(r["toxicity"] >= 0.5) for r in scored] == toxic
+
+
+def test_the_logistic_curve_settles_where_classes_are_nearly_apart():
+    x = np.concatenate([np.zeros(9000), np.linspace(4, 5, 1000)])
+    y = np.concatenate([np.zeros(9000), np.ones(1000)])
+    x[:40], y[9000:9010] = 3.5, 0
+    intercept, slope = toxicity._logistic(x, y)
+    p = 1 / (1 + np.exp(-(intercept + slope * x)))
+    assert abs(np.sum(p - y) + 1e-3 * intercept) < 1e-4 and abs(np.sum((p - y) * x) + 1e-2 * slope) < 1e-4
+
+
 def test_rare_languages_are_learned_and_copies_count_once(spark, monkeypatch):
     learned = []
     monkeypatch.setattr(language.Network, "train", lambda self, texts, labels: learned.extend(self.languages[k] for k in labels))
