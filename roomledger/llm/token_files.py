@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ REMEMBERED = 600_000
 #: Words that one call of the tokenizer takes as a single text.
 WORDS_AT_A_TIME = 2_000
 #: Bytes of text encoded at a time (a longer text goes by itself).
-TEXT_AT_A_TIME = 1_000_000
+TEXT_AT_A_TIME = 4_000_000
 #: Bits of each level of the hash for each key that reaches it.
 BITS_PER_KEY = 2
 
@@ -125,7 +126,7 @@ class Shard:
         return np.where(known, self.first[slots] if len(self.first) else -1, -1)
 
 
-def word_encoder(tokenizer_json: str, width: int) -> Callable[[list[str | None]], list[bytes]]:
+def word_encoder(tokenizer_json: str, width: int) -> Callable[[pa.Array | list[str | None]], list[bytes]]:
     """Encodes texts as ids of ``width`` bytes with a tokenizer that drops white space and case.
 
     Such a tokenizer treats what white space separates independently of case, so
@@ -150,8 +151,12 @@ def word_encoder(tokenizer_json: str, width: int) -> Callable[[list[str | None]]
         # The tokenizer composes letters with their marks before it drops case, so only ASCII can go first.
         return word.lower() if word.isascii() else word
 
-    def cut(text: str | None) -> list[str]:
-        return plain((text or "").encode("utf-8", "replace").decode("utf-8")).replace("\n", " ").split(" ")
+    def cut(texts: pa.Array | list[str | None]) -> pa.ListArray:
+        if not isinstance(texts, pa.Array):
+            texts = pa.array([(text or "").encode("utf-8", "replace") for text in texts], pa.binary()).cast(pa.string())
+        texts = pc.fill_null(texts, "")
+        texts = pc.if_else(pc.string_is_ascii(texts), pc.ascii_lower(texts), texts)
+        return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
 
     def alone(words: list[str]) -> list[bytes]:
         return [array(kind, found.ids).tobytes() for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -165,23 +170,29 @@ def word_encoder(tokenizer_json: str, width: int) -> Callable[[list[str | None]]
         raw, ends = ids.tobytes(), (ends * width).tolist()
         return [raw[start:end] for start, end in zip([0, *(end + width for end in ends)], ends)]
 
-    def encoded(texts: list[str | None]) -> list[bytes]:
+    def encoded(texts: pa.Array | list[str | None]) -> list[bytes]:
         nonlocal known, older
         if len(known) > REMEMBERED:
             known, older = {"": b""}, known
-        cuts = list(map(cut, texts))
-        new = set().union(*cuts).difference(known)
+        cuts = cut(texts)
+        pieces = cuts.values.dictionary_encode()
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [piece for piece in different if piece not in known]
         known.update((piece, older[piece]) for piece in new if piece in older)
-        split = {piece: parts(piece) for piece in new.difference(known)}
-        words = {word for found in split.values() for word in found}.difference(known)
+        split = {piece: tuple(map(plain, parts(piece))) for piece in new if piece not in known}
+        words = {word for found in split.values() for word in found if word not in known}
         joined = [word for word in words if "." not in word] if len(stop) == 1 else []
         for k in range(0, len(joined), WORDS_AT_A_TIME):
             part = joined[k : k + WORDS_AT_A_TIME]
-            known.update(zip(part, together(list(map(plain, part)))))
+            known.update(zip(part, together(part)))
         others = list(words.difference(joined))
-        known.update(zip(others, alone(list(map(plain, others)))))
-        known.update((piece, known[found[0]] + known[found[1]]) for piece, found in split.items() if len(found) == 2)
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in cuts]
+        known.update(zip(others, alone(others)))
+        known.update((piece, b"".join(map(known.__getitem__, found))) for piece, found in split.items() if found != (piece,))
+        # Arrow puts the ids of all pieces one after the other; the texts are runs of them.
+        ids = pa.array([known[piece] for piece in different], pa.large_binary()).take(pieces.indices)
+        starts = np.frombuffer(ids.buffers()[1], np.int64)[cuts.offsets.to_numpy()].tolist()
+        raw = memoryview(ids.buffers()[2] or b"")
+        return [bytes(raw[start:end]) for start, end in zip(starts, starts[1:])]
 
     return encoded
 
@@ -201,7 +212,7 @@ def write(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, key: s
         for batch in batches:
             keys.append(batch[key].to_numpy())
             for k, n in blocks(sizes_of(batch[text]), TEXT_AT_A_TIME):
-                ids += [x + end for x in encode(batch[text].slice(k, n).to_pylist())]
+                ids += [x + end for x in encode(batch[text].slice(k, n))]
         if not ids:
             return
         number = TaskContext.get().partitionId()

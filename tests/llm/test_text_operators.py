@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -223,6 +224,17 @@ def test_word_encoder_equals_the_tokenizer():
         assert np.frombuffer(ids, "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoder_takes_part_of_a_column():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as given:
+        tokenizer = given.read()
+    plain, encode = Tokenizer.from_str(tokenizer), token_files.word_encoder(tokenizer, 2)
+    texts = ["left out", None, "", "Één woord, één\nWOORD. ", "one word, One\tWORD.", "one word, One\tWORD.", "left out"]
+    for _ in range(2):
+        found = encode(pa.array(texts).slice(1, 5))
+        assert [np.frombuffer(x, "<u2").tolist() for x in found] == [plain.encode(x or "", add_special_tokens=False).ids for x in texts[1:6]]
+    assert encode(pa.array([None, ""], pa.string())) == [b"", b""] and encode(pa.array([], pa.string())) == []
+
+
 def test_token_files_round_trip(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as given:
